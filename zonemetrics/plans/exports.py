@@ -15,6 +15,7 @@ from zonemetrics.functions.parsing import (
     starts_with,
 )
 from zonemetrics.operators import snapshots as S
+from zonemetrics.plans import pairs_sql
 from zonemetrics.plans.reports import latest_states, second_newest_folder_keys, snapshot_rows
 from zonemetrics.sources import tables
 from zonemetrics.sources.points import ID_COLUMNS, in_range, positional_points, typed_points
@@ -271,3 +272,162 @@ def cell_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_states(tables.map_features(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the listing and row jobs, used by the tests.
+_SECONDS = "epoch(date_trunc('second', last_modified))"
+
+LIST_EXPORT_OBJECTS_SQL = f"""
+SELECT key, last_modified AS modified, CAST({_SECONDS} AS BIGINT) AS epoch_seconds,
+       split_part(key, '/', 1) AS snapshot, ends_with(key, '.csv') AS is_csv
+FROM export_objects"""
+
+SORT_BY_RECENCY_SQL = f"""
+SELECT key, last_modified, row_number() OVER (ORDER BY {_SECONDS} DESC, key ASC) AS rank
+FROM export_objects"""
+
+LATEST_FILE_SQL = f"""
+SELECT key, last_modified FROM export_objects WHERE ends_with(key, '.csv')
+ORDER BY {_SECONDS} DESC, key ASC LIMIT 1"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT split_part(key, '/', 1) AS snapshot FROM export_objects ORDER BY {_SECONDS} DESC, key ASC LIMIT 1"""
+
+SNAPSHOT_CSV_KEYS_SQL = f"""
+SELECT key, last_modified, size_bytes FROM export_objects
+WHERE ends_with(key, '.csv') AND split_part(key, '/', 1) = ({LATEST_SNAPSHOT_SQL})"""
+
+INPUT_ROW_COUNTS_SQL = """
+WITH per_file AS (
+  SELECT o.key, count(m.source_key) AS rows
+  FROM export_objects o LEFT JOIN map_features m ON m.source_key = o.key
+  WHERE ends_with(o.key, '.csv') GROUP BY o.key
+)
+SELECT key, rows FROM per_file
+UNION ALL SELECT NULL, CAST(sum(rows) AS BIGINT) FROM per_file"""
+
+READ_POINTS_POSITIONAL_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+SELECT source_key, lat, lon FROM pts"""
+
+_POINT_SELECT = "SELECT source_key, lon, lat, category, user_id, ts FROM pts"
+
+READ_SNAPSHOT_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+{_POINT_SELECT}
+WHERE starts_with(source_key, ({LATEST_SNAPSHOT_SQL}) || '/') AND ends_with(source_key, '.csv')"""
+
+READ_POINTS_BY_HEADER_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+{_POINT_SELECT} WHERE source_key = ({LATEST_FILE_SQL.replace("key, last_modified", "key", 1)})"""
+
+READ_NAMED_KEYS_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+{_POINT_SELECT}
+WHERE source_key IN (
+  SELECT key FROM export_objects WHERE ends_with(key, '.csv') AND split_part(key, '/', 1) = (
+    SELECT s FROM (SELECT DISTINCT split_part(key, '/', 1) AS s FROM export_objects WHERE ends_with(key, '.csv'))
+    ORDER BY s DESC LIMIT 1 OFFSET 1))"""
+
+FILTER_CATEGORY_PREFIX_SQL = """
+SELECT source_key, feature_type, feature_id, version, building_or_hwy FROM map_features
+WHERE starts_with(building_or_hwy, 'building')"""
+
+CATEGORY_VALUES_PROFILE_SQL = """
+SELECT building_or_hwy AS category, count(*) AS rows,
+       CASE WHEN building_or_hwy = 'building' THEN 'building' WHEN building_or_hwy = 'highway' THEN 'highway' END AS exact_class,
+       CASE WHEN starts_with(building_or_hwy, 'building') THEN 'building'
+            WHEN starts_with(building_or_hwy, 'highway') THEN 'highway' END AS prefix_class
+FROM map_features GROUP BY 1"""
+
+PARSE_COORDINATES_SQL = f"""
+WITH {pairs_sql.POINTS_CTE.replace("FROM map_features", "FROM (SELECT lat AS lat_text, lon AS lon_text, * FROM map_features)")}
+SELECT m.lat AS lat_text, m.lon AS lon_text, any_value(p.lat) AS lat, any_value(p.lon) AS lon,
+       any_value(p.lat IS NOT NULL AND p.lon IS NOT NULL) AS valid, count(*) AS rows
+FROM (SELECT row_number() OVER () AS rid, lat, lon FROM map_features) m JOIN pts p USING (rid)
+GROUP BY m.lat, m.lon"""
+
+PARSE_EVENT_TIMES_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+SELECT m."timestamp" AS ts_text, any_value(p.ts) AS ts,
+       any_value(last_day(CAST(timezone('UTC', p.ts) AS DATE))) AS month_end, count(*) AS rows
+FROM (SELECT row_number() OVER () AS rid, "timestamp" FROM map_features) m JOIN pts p USING (rid)
+GROUP BY m."timestamp" """
+
+VALIDATE_AND_QUARANTINE_POINTS_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+SELECT source_key, feature_type, feature_id, version, lon, lat, ts,
+       CASE WHEN lon IS NULL OR lat IS NULL THEN 'bad_coordinate'
+            WHEN NOT (lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) THEN 'out_of_range'
+            WHEN ts IS NULL THEN 'bad_time' END AS reason
+FROM pts"""
+
+CURRENT_FEATURE_VERSIONS_SQL = """
+SELECT feature_type, feature_id, version, lat, lon, building_or_hwy, "user", "timestamp", changeset, tags,
+       split_part(source_key, '/', 1) AS last_seen_snapshot
+FROM map_features
+QUALIFY row_number() OVER (PARTITION BY feature_type, feature_id ORDER BY version DESC, source_key DESC) = 1"""
+
+CHANGESET_SUMMARY_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+SELECT changeset, max(user_id) AS user_id, count(*) AS rows,
+       count(DISTINCT (feature_type, feature_id)) AS elements, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT split_part(source_key, '/', 1)) AS folders
+FROM pts GROUP BY changeset"""
+
+SNAPSHOT_INVENTORY_SQL = """
+WITH rows_per AS (
+  SELECT split_part(o.key, '/', 1) AS snapshot, count(*) AS rows
+  FROM map_features m JOIN export_objects o ON m.source_key = o.key
+  WHERE ends_with(o.key, '.csv') GROUP BY 1
+)
+SELECT split_part(key, '/', 1) AS snapshot, count(*) AS objects,
+       count(*) FILTER (WHERE ends_with(key, '.csv')) AS csv_files, CAST(sum(size_bytes) AS BIGINT) AS bytes,
+       coalesce(any_value(r.rows), 0) AS rows, max(last_modified) AS newest
+FROM export_objects LEFT JOIN rows_per r ON r.snapshot = split_part(key, '/', 1)
+GROUP BY 1"""
+
+LATE_ROWS_BY_SNAPSHOT_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}, folders AS (
+  SELECT s, lag(s) OVER (ORDER BY s) AS prev
+  FROM (SELECT DISTINCT split_part(source_key, '/', 1) AS s FROM map_features)
+)
+SELECT f.s AS snapshot, count(*) AS rows, count(*) FILTER (WHERE ts IS NULL) AS null_time,
+       count(*) FILTER (WHERE ts < CAST(f.prev || 'T00:00:00Z' AS TIMESTAMPTZ)) AS late,
+       count(*) FILTER (WHERE ts > CAST(f.s || 'T00:00:00Z' AS TIMESTAMPTZ)) AS ahead
+FROM pts JOIN folders f ON f.s = split_part(source_key, '/', 1)
+GROUP BY f.s"""
+
+DUPLICATE_ROWS_BY_FILE_SQL = """
+WITH lines AS (
+  SELECT source_key, count(*) AS rows, count(DISTINCT (feature_id, feature_type, version, lat, lon, building_or_hwy,
+         "user", "timestamp", changeset, tags)) AS distinct_rows
+  FROM map_features GROUP BY source_key
+), states AS (
+  SELECT DISTINCT source_key, feature_type, feature_id, version FROM map_features
+), shared AS (
+  SELECT feature_type, feature_id, version FROM states GROUP BY ALL HAVING count(*) > 1
+)
+SELECT l.source_key, l.rows, l.distinct_rows, l.rows - l.distinct_rows AS repeated,
+       (SELECT count(*) FROM states s JOIN shared h USING (feature_type, feature_id, version)
+        WHERE s.source_key = l.source_key) AS reexported
+FROM lines l"""
+
+SNAPSHOT_NEW_FEATURES_SQL = """
+WITH per AS (
+  SELECT split_part(source_key, '/', 1) AS snapshot, feature_type, feature_id, max(version) AS v
+  FROM map_features GROUP BY ALL
+)
+SELECT h.snapshot, count(*) AS elements,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM per p WHERE p.feature_type = h.feature_type
+                        AND p.feature_id = h.feature_id AND p.snapshot < h.snapshot)) AS new_elements,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM per p WHERE p.feature_type = h.feature_type
+                        AND p.feature_id = h.feature_id AND p.snapshot < h.snapshot AND p.v < h.v)) AS updated_elements
+FROM per h GROUP BY h.snapshot"""
+
+CELL_POINT_COUNTS_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+SELECT CAST(floor(lon) AS INTEGER) AS cell_x, CAST(floor(lat) AS INTEGER) AS cell_y, count(*) AS rows,
+       count(DISTINCT user_id) AS unique_users
+FROM pts WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+GROUP BY 1, 2"""
