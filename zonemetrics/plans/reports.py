@@ -28,7 +28,7 @@ from zonemetrics.sources.points import positional_points
 TOTALS = ["building_count", "highway_count"]
 
 
-def _named_intersects(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
+def named_intersects(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
     pairs = sj.join_intersects(inputs.points(spark, tables_dir, rows), inputs.index(spark, tables_dir))
     return inputs.with_names(pairs, inputs.layer(spark, tables_dir))
 
@@ -50,7 +50,7 @@ def snapshot_rows(spark: SparkSession, tables_dir: str, snapshot: str | None = N
 def monthly_zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship report for the newest snapshot: editors, buildings and highways per name and month."""
     _, rows = snapshot_rows(spark, tables_dir)
-    return _report(_named_intersects(spark, tables_dir, rows))
+    return _report(named_intersects(spark, tables_dir, rows))
 
 
 def monthly_zone_metrics_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def monthly_zone_metrics_all_snapshots(spark: SparkSession, tables_dir: str) ->
     never add together and no per-folder loop runs on the driver.
     """
     rows = tables.map_features(spark, tables_dir).where(F.col("source_key").endswith(".csv"))
-    pairs = _named_intersects(spark, tables_dir, rows)
+    pairs = named_intersects(spark, tables_dir, rows)
     keyed = pairs.where(F.col("country_name").isNotNull() & F.col("ts").isNotNull())
     snapshot = F.substring_index("source_key", "/", 1).alias("snapshot")
     return keyed.groupBy(snapshot, "country_name", month_end("ts").alias("datetime")).agg(
@@ -86,27 +86,27 @@ def latest_states(rows: DataFrame) -> DataFrame:
 def monthly_zone_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly metrics over the whole campaign, each distinct edit state counted once."""
     rows = latest_states(tables.map_features(spark, tables_dir))
-    return _report(_named_intersects(spark, tables_dir, rows))
+    return _report(named_intersects(spark, tables_dir, rows))
 
 
 def monthly_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.monthly_unique_users(_named_intersects(spark, tables_dir))
+    return M.monthly_unique_users(named_intersects(spark, tables_dir))
 
 
 def monthly_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.monthly_category_counts(_named_intersects(spark, tables_dir))
+    return M.monthly_category_counts(named_intersects(spark, tables_dir))
 
 
 def monthly_metrics_from_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly report assembled from its parts: users, pivoted counts, outer merge, zero fill."""
-    pairs = _named_intersects(spark, tables_dir)
+    pairs = named_intersects(spark, tables_dir)
     users = M.monthly_unique_users(pairs)
     pivoted = M.pivot_categories(M.monthly_category_counts(pairs))
     return M.merge_metrics(users, pivoted)
 
 
 def distinct_users_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = _named_intersects(spark, tables_dir).where(F.col("country_name").isNotNull())
+    pairs = named_intersects(spark, tables_dir).where(F.col("country_name").isNotNull())
     return pairs.groupBy("country_name").agg(
         F.count_distinct("user_id").alias("unique_users"), F.count(F.lit(1)).alias("rows")
     )
