@@ -9,7 +9,7 @@ from zonemetrics.functions.geometry import BOUNDARY, INSIDE, polygon_area
 from zonemetrics.functions.parsing import snapshot_of
 from zonemetrics.operators import spatial_join as sj
 from zonemetrics.operators import zones as Z
-from zonemetrics.plans import inputs
+from zonemetrics.plans import inputs, pairs_sql
 from zonemetrics.sources.points import ID_COLUMNS
 
 
@@ -99,3 +99,88 @@ def zone_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_layer_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Z.zone_layer_checks(inputs.layer(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the spatial jobs, used by the tests.
+def _distinct_points_sql(code: int, min_zones: int) -> str:
+    return pairs_sql.PAIRS_PREFIX + f"""
+, hits AS (
+  SELECT lon, lat, rid, list_sort(list(zone_id)) AS zone_ids FROM pairs WHERE location = {code} GROUP BY lon, lat, rid
+)
+SELECT lon, lat, any_value(zone_ids) AS zone_ids, count(*) AS rows
+FROM hits WHERE len(zone_ids) >= {min_zones} GROUP BY lon, lat"""
+
+
+POINTS_ON_BOUNDARIES_SQL = _distinct_points_sql(BOUNDARY, 1)
+POINTS_IN_SEVERAL_ZONES_SQL = _distinct_points_sql(INSIDE, 2)
+
+UNMATCHED_POINTS_SQL = pairs_sql.PAIRS_PREFIX + """
+SELECT split_part(source_key, '/', 1) AS snapshot, count(*) AS rows,
+       count(*) FILTER (WHERE lon IS NULL OR lat IS NULL) AS no_point,
+       count(*) FILTER (WHERE lon IS NOT NULL AND lat IS NOT NULL
+                        AND rid NOT IN (SELECT rid FROM pairs)) AS outside
+FROM pts GROUP BY 1"""
+
+ZONE_DENSITY_SQL = pairs_sql.PAIRS_PREFIX + """
+, ring_areas AS (
+  SELECT zone_id, p, r, abs(list_sum(list_transform(range(1, len(ring)),
+         lambda i: ring[i].x * ring[i + 1].y - ring[i + 1].x * ring[i].y)) / 2) AS a
+  FROM (SELECT zone_id, p, unnest(part) AS ring, generate_subscripts(part, 1) AS r
+        FROM (SELECT zone_id, unnest(geometry) AS part, generate_subscripts(geometry, 1) AS p
+              FROM zones WHERE geometry IS NOT NULL))
+), areas AS (
+  SELECT zone_id, sum(CASE WHEN r = 1 THEN coalesce(a, 0) ELSE -coalesce(a, 0) END) AS area
+  FROM ring_areas GROUP BY zone_id
+), counts AS (SELECT zone_id, count(*) AS features FROM pairs WHERE location = 2 GROUP BY zone_id)
+SELECT z.zone_id, coalesce(a.area, 0.0) AS area, coalesce(c.features, 0) AS features,
+       CASE WHEN coalesce(a.area, 0.0) > 0 THEN coalesce(c.features, 0) / a.area END AS density
+FROM zones z LEFT JOIN areas a USING (zone_id) LEFT JOIN counts c USING (zone_id)
+WHERE z.geometry IS NOT NULL"""
+
+ZONE_NAMES_SQL = "SELECT zone_id, properties['COUNTRY_NA'] AS zone_name FROM zones"
+
+ZONE_EDGES_SQL = """
+WITH bbox AS (
+  SELECT zone_id, min(v.x) AS xmin, min(v.y) AS ymin, max(v.x) AS xmax, max(v.y) AS ymax
+  FROM (SELECT zone_id, unnest(flatten(flatten(geometry))) AS v FROM zones WHERE geometry IS NOT NULL)
+  GROUP BY zone_id
+), rings AS (
+  SELECT zone_id, p - 1 AS part, r - 1 AS ring, verts FROM (
+    SELECT zone_id, p, unnest(part) AS verts, generate_subscripts(part, 1) AS r
+    FROM (SELECT zone_id, unnest(geometry) AS part, generate_subscripts(geometry, 1) AS p
+          FROM zones WHERE geometry IS NOT NULL))
+)
+SELECT zone_id, part, ring, i - 1 AS edge, verts[i].x AS x1, verts[i].y AS y1,
+       verts[i + 1].x AS x2, verts[i + 1].y AS y2, xmin, ymin, xmax, ymax
+FROM (SELECT *, unnest(range(1, len(verts))) AS i FROM rings) JOIN bbox USING (zone_id)"""
+
+ZONE_COVER_SQL = """
+WITH bbox AS (
+  SELECT zone_id, min(v.x) AS xmin, min(v.y) AS ymin, max(v.x) AS xmax, max(v.y) AS ymax
+  FROM (SELECT zone_id, unnest(flatten(flatten(geometry))) AS v FROM zones WHERE geometry IS NOT NULL)
+  GROUP BY zone_id
+)
+SELECT zone_id, CAST(cx AS BIGINT) AS cell_x, CAST(cy AS BIGINT) AS cell_y
+FROM bbox, range(CAST(floor(xmin) AS BIGINT), CAST(floor(xmax) AS BIGINT) + 1) t(cx),
+     range(CAST(floor(ymin) AS BIGINT), CAST(floor(ymax) AS BIGINT) + 1) u(cy)"""
+
+ZONE_LAYER_CHECKS_SQL = """
+WITH rings AS (
+  SELECT zone_id, p, r, verts FROM (
+    SELECT zone_id, p, unnest(part) AS verts, generate_subscripts(part, 1) AS r
+    FROM (SELECT zone_id, unnest(geometry) AS part, generate_subscripts(geometry, 1) AS p
+          FROM zones WHERE geometry IS NOT NULL))
+), per AS (
+  SELECT zone_id, count(DISTINCT p) AS parts, count(*) AS rings, count(*) FILTER (WHERE r > 1) AS holes,
+         sum(len(verts)) AS vertices,
+         count(*) FILTER (WHERE len(verts) > 0 AND (verts[1].x <> verts[len(verts)].x
+                                                 OR verts[1].y <> verts[len(verts)].y)) AS unclosed
+  FROM rings GROUP BY zone_id
+), parts AS (SELECT zone_id, len(geometry) AS n FROM zones WHERE geometry IS NOT NULL)
+SELECT z.zone_id, z.geometry IS NOT NULL AS has_geometry,
+       CAST(coalesce(parts.n, 0) AS INTEGER) AS parts, CAST(coalesce(per.rings, 0) AS INTEGER) AS rings,
+       CAST(coalesce(per.holes, 0) AS INTEGER) AS holes, CAST(coalesce(per.vertices, 0) AS BIGINT) AS vertices,
+       CAST(coalesce(per.unclosed, 0) AS INTEGER) AS unclosed,
+       CAST(CASE WHEN z.country_na IS NULL THEN 0 ELSE
+            (SELECT count(*) FROM zones o WHERE o.country_na = z.country_na) - 1 END AS INTEGER) AS name_repeats
+FROM zones z LEFT JOIN per USING (zone_id) LEFT JOIN parts USING (zone_id)"""
