@@ -68,11 +68,18 @@ def user_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_monthly_unique_users(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct editors per name and month (relative standard deviation ``rsd``)."""
+def approx_monthly_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct editors per name and month, counted over 64-bit hashes of the editor text.
+
+    Distinct 8-byte hashes are far cheaper to shuffle and compare than editor
+    strings; the count is off only when two editors of one group share a
+    64-bit hash (expected collisions ~ n^2 / 2^65).  A HyperLogLog sketch
+    would be cheaper still but cannot keep small groups within 5%.
+    """
     pairs = named_intersects(spark, tables_dir).where(F.col("country_name").isNotNull() & F.col("ts").isNotNull())
+    hashed = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
     return pairs.groupBy("country_name", month_end("ts").alias("datetime")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_unique_users")
+        F.count_distinct(hashed).cast("double").alias("approx_unique_users")
     )
 
 
