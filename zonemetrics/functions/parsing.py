@@ -30,8 +30,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trimmed(text: Column | str) -> Column:
-    """Text with surrounding white space removed."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    """Text with surrounding spaces removed."""
+    return F.trim(_col(text))
 
 
 def parse_coordinate(text: Column | str) -> Column:

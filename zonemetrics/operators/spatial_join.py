@@ -57,6 +57,19 @@ def build_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> ZoneI
     return ZoneIndex(cells, float(cell_size), int(stats["entries"]), int(stats["edges"]))
 
 
+def spread(points: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step at least as many tasks as the session has cores.
+
+    Large inputs already arrive in many partitions and are left alone; a
+    small input held in one or two files would otherwise keep most cores idle
+    during the exact tests.
+    """
+    want = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < want:
+        return points.repartition(want)
+    return points
+
+
 def _cell(v: Column, s: float) -> Column:
     return F.when(F.abs(v) < F.lit(_MAX_ABS_COORDINATE), F.floor(v / F.lit(s)))
 
@@ -77,6 +90,7 @@ def locate(
     """
     s = index.cell_size
     x, y = F.col(lon), F.col(lat)
+    points = spread(points)
     keyed = points.withColumn("_cx", _cell(x, s)).withColumn("_cy", _cell(y, s))
     cells = index.cells.select(F.col("cell_x").alias("_cx"), F.col("cell_y").alias("_cy"), F.col("zones").alias("_zones"))
     if index.estimated_bytes <= broadcast_bytes:

@@ -20,13 +20,26 @@ def layer(spark: SparkSession, tables_dir: str, name: str = "zones") -> DataFram
     return tables.read_table(spark, tables_dir, name)
 
 
+_INDEXES: dict[tuple[str, str, str, float], ZoneIndex] = {}
+
+
 def index(spark: SparkSession, tables_dir: str, name: str = "zones", cell_size: float = DEFAULT_CELL_SIZE) -> ZoneIndex:
-    """The grid index of a boundary layer.
+    """The grid index of a boundary layer, built once per session, layer and cell size.
 
-    The index is persisted; building it again from the same layer in the same
-    session reuses the cached data through Spark's cache manager.
+    The index is persisted in the session; jobs of the same session reuse it.
+    Call :func:`forget_indexes` after replacing a layer's files in place.
     """
-    return build_index(layer(spark, tables_dir, name), cell_size)
+    key = (spark.sparkContext.applicationId, tables_dir, name, float(cell_size))
+    if key not in _INDEXES:
+        _INDEXES[key] = build_index(layer(spark, tables_dir, name), cell_size)
+    return _INDEXES[key]
+
+
+def forget_indexes() -> None:
+    """Drop the remembered indexes and their cached data."""
+    for idx in _INDEXES.values():
+        idx.cells.unpersist()
+    _INDEXES.clear()
 
 
 def with_names(pairs: DataFrame, zones: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ POINTS_CTE = r"""
 pts AS (
   SELECT row_number() OVER () AS rid, source_key, feature_type, feature_id, version, changeset,
          building_or_hwy AS category, "user" AS user_id,
-         CASE WHEN regexp_full_match(regexp_replace(lon, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-              THEN CAST(regexp_replace(lon, '^\s+|\s+$', '', 'g') AS DOUBLE) + 0.0 END AS lon,
-         CASE WHEN regexp_full_match(regexp_replace(lat, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-              THEN CAST(regexp_replace(lat, '^\s+|\s+$', '', 'g') AS DOUBLE) + 0.0 END AS lat,
+         CASE WHEN regexp_full_match(trim(lon), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN CAST(trim(lon) AS DOUBLE) + 0.0 END AS lon,
+         CASE WHEN regexp_full_match(trim(lat), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN CAST(trim(lat) AS DOUBLE) + 0.0 END AS lat,
          CASE WHEN regexp_full_match("timestamp",
                    '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
               THEN TRY_CAST(CASE WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN "timestamp"
