@@ -81,6 +81,7 @@ def locate(
     lat: str = "lat",
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salt: int = 16,
+    spread_input: bool = True,
 ) -> DataFrame:
     """Add ``matches``: ``array<struct<zone_id int, location int>>`` of the zones a point touches.
 
@@ -90,7 +91,8 @@ def locate(
     """
     s = index.cell_size
     x, y = F.col(lon), F.col(lat)
-    points = spread(points)
+    if spread_input and not points.isStreaming:
+        points = spread(points)
     keyed = points.withColumn("_cx", _cell(x, s)).withColumn("_cy", _cell(y, s))
     cells = index.cells.select(F.col("cell_x").alias("_cx"), F.col("cell_y").alias("_cy"), F.col("zones").alias("_zones"))
     if index.estimated_bytes <= broadcast_bytes:
