@@ -2,6 +2,7 @@
 
     python -m zonemetrics monthly-report TABLES_DIR OUT_DIR [--publish URI]
     python -m zonemetrics zone-totals TABLES_DIR OUT_FILE [--publish URI]
+    python -m zonemetrics monthly-report-files BUCKET_ROOT ZONES_PARQUET OUT_DIR [--publish URI]
 """
 
 from __future__ import annotations
@@ -28,15 +29,25 @@ def main(argv: list[str] | None = None) -> None:
     z.add_argument("tables_dir")
     z.add_argument("out_file")
     z.add_argument("--publish", help="metrics location; an existing report there is kept")
+    f = sub.add_parser("monthly-report-files", help="monthly report read straight from the export bucket")
+    f.add_argument("bucket_root")
+    f.add_argument("zones")
+    f.add_argument("out_dir")
+    f.add_argument("--publish", help="metrics location; an existing report there is replaced")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"zonemetrics-{args.job}")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    if args.job == "monthly-report":
-        snapshot = S.latest_snapshot_name(tables.export_objects(spark, args.tables_dir))
-        report = reports.monthly_zone_metrics(spark, args.tables_dir).persist()
+    if args.job in ("monthly-report", "monthly-report-files"):
+        if args.job == "monthly-report":
+            snapshot = S.latest_snapshot_name(tables.export_objects(spark, args.tables_dir))
+            report = reports.monthly_zone_metrics(spark, args.tables_dir)
+        else:
+            zones = spark.read.parquet(args.zones)
+            snapshot, report = reports.monthly_zone_metrics_from_bucket(spark, args.bucket_root, zones)
+        report = report.persist()
         path = sink.write_monthly_report(report, args.out_dir, snapshot)
         if args.publish:
             cols = ["country_name", "datetime", "unique_users", "building_count", "highway_count"]

@@ -101,3 +101,19 @@ def polygon_area(geometry: Column) -> Column:
         return F.when(F.size(areas) >= 1, outer - holes).otherwise(F.lit(0.0))
 
     return F.aggregate(F.transform(geometry, part_area), F.lit(0.0), lambda a, b: a + b)
+
+
+def with_crs(df, columns: tuple[str, str] = ("lon", "lat"), crs: str = "EPSG:4326"):
+    """Label coordinate columns with their coordinate reference system (values are unchanged).
+
+    All predicates here are planar in the labelled system; callers can
+    compare labels before joining layers from different sources.
+    """
+    out = df
+    for c in columns:
+        out = out.withMetadata(c, {**out.schema[c].metadata, "crs": crs})
+    return out
+
+
+def crs_of(df, column: str = "lon") -> str | None:
+    return df.schema[column].metadata.get("crs")

@@ -53,6 +53,16 @@ def monthly_zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(named_intersects(spark, tables_dir, rows))
 
 
+def monthly_zone_metrics_from_bucket(spark: SparkSession, bucket_root: str, zones: DataFrame) -> tuple[str, DataFrame]:
+    """The flagship report straight from export files: newest snapshot, every CSV of it, read by header."""
+    from zonemetrics.sources.files import read_snapshot_files
+
+    snapshot, rows = read_snapshot_files(spark, bucket_root)
+    index = sj.build_index(zones)
+    pairs = sj.join_intersects(inputs.points(spark, "", rows), index)
+    return snapshot, _report(inputs.with_names(pairs, zones))
+
+
 def monthly_zone_metrics_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly report of every snapshot folder, each from its own CSV rows only.
 
