@@ -23,7 +23,7 @@ from zonemetrics.functions.geometry import BOUNDARY, INSIDE, location
 from zonemetrics.operators.zones import DEFAULT_CELL_SIZE, zone_index
 
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-MATCHES_TYPE = "array<struct<zone_id:int,location:int>>"
+MATCHES_TYPE = "array<struct<zone_id:int,location:int,region:string>>"
 _ENTRY_BYTES = 64
 _EDGE_BYTES = 40
 # Coordinates beyond this magnitude cannot be mapped to a grid cell number.
@@ -83,7 +83,7 @@ def locate(
     salt: int = 16,
     spread_input: bool = True,
 ) -> DataFrame:
-    """Add ``matches``: ``array<struct<zone_id int, location int>>`` of the zones a point touches.
+    """Add ``matches``: ``array<struct<zone_id, location, region>>`` of the zones a point touches.
 
     Every input row is kept (points without coordinates, or outside every zone,
     get an empty array), so callers choose inner or outer semantics.  Matches
@@ -108,6 +108,7 @@ def locate(
             F.when(z["inside"], F.lit(INSIDE))
             .otherwise(location(z["edges"], x, y, z["base"] + F.size(F.filter(z["breaks"], lambda b: b <= y))))
             .alias("location"),
+            z["region"].alias("region"),
         ),
     )
     matches = F.coalesce(F.filter(located, lambda m: m["location"] > 0), F.array().cast(MATCHES_TYPE))

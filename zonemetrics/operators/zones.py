@@ -88,7 +88,7 @@ def zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFr
     """Pruned grid index of a boundary layer, one row per grid cell.
 
     Columns: ``cell_x, cell_y`` (bigint) and ``zones``, an array sorted by
-    ``zone_id`` of ``struct<zone_id, inside, edges, base, breaks>``.  A point
+    ``zone_id`` of ``struct<zone_id, inside, edges, base, breaks, region>``.  A point
     ``(x, y)`` lies in cell ``(floor(x / s), floor(y / s))`` and can only touch
     the zones listed there:
 
@@ -177,9 +177,12 @@ def zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFr
             F.array().cast("array<double>").alias("breaks"),
         )
     )
-    entries = boundary.unionByName(interior)
+    # Each entry also carries the record's region attribute, so jobs grouping
+    # by region can read it from the match without another join.
+    regions = zones.select("zone_id", F.nullif(F.try_element_at("properties", F.lit("REGION")), F.lit("")).alias("region"))
+    entries = boundary.unionByName(interior).join(F.broadcast(regions), "zone_id")
     return entries.groupBy("cell_x", "cell_y").agg(
-        F.array_sort(F.collect_list(F.struct("zone_id", "inside", "edges", "base", "breaks"))).alias("zones")
+        F.array_sort(F.collect_list(F.struct("zone_id", "inside", "edges", "base", "breaks", "region"))).alias("zones")
     )
 
 

@@ -126,36 +126,30 @@ def regional_monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly metrics per region attribute plus an all-regions row, each recomputed.
 
     A row counts once per region however many records of that region it
-    touches, and once in the total if it has any region.  The two levels come
-    from one ``rollup`` over the distinct (row, region) occurrences.
+    touches, and once in the total if it has any region.  The distinct
+    regions of a row come from its own matches (the index carries each
+    record's region), and one extra entry with a null region stands for the
+    total, so a single aggregation produces both levels without de-duplicating
+    pairs across the cluster.
     """
-    pts = inputs.points(spark, tables_dir).withColumn("_row", F.monotonically_increasing_id())
-    located = sj.locate(pts, inputs.index(spark, tables_dir))
-    pairs = located.select("*", F.explode_outer("matches").alias("_m")).where(F.col("_m").isNotNull())
-    pairs = inputs.with_names(pairs.withColumn("zone_id", F.col("_m.zone_id")), inputs.layer(spark, tables_dir))
+    located = sj.locate(inputs.points(spark, tables_dir), inputs.index(spark, tables_dir))
+    regions = F.array_distinct(F.filter(F.transform("matches", lambda m: m["region"]), lambda r: r.isNotNull()))
+    entries = F.when(
+        F.size(regions) > 0,
+        F.transform(F.concat(regions, F.array(F.lit(None).cast("string"))), lambda r: F.struct(r.alias("region"))),
+    )
+    # explode_outer keeps the optimizer from re-evaluating the matches in an inferred filter.
     occ = (
-        pairs.where(F.col("region").isNotNull() & F.col("ts").isNotNull())
-        .select("_row", "region", month_end("ts").alias("datetime"), "user_id", "category")
-        .dropDuplicates(["_row", "region"])
+        located.where(F.col("ts").isNotNull())
+        .select("user_id", "category", month_end("ts").alias("datetime"), F.explode_outer(entries).alias("_e"))
+        .where(F.col("_e").isNotNull())
     )
-    per_region = occ.groupBy("region", "datetime").agg(
+    return occ.groupBy(F.col("_e.region").alias("region"), "datetime").agg(
         F.count(F.lit(1)).alias("features"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count(F.when(F.col("category") == "building", 1)).alias("building_count"),
         F.count(F.when(F.col("category") == "highway", 1)).alias("highway_count"),
     )
-    total = (
-        occ.dropDuplicates(["_row"])
-        .groupBy("datetime")
-        .agg(
-            F.count(F.lit(1)).alias("features"),
-            F.count_distinct("user_id").alias("unique_users"),
-            F.count(F.when(F.col("category") == "building", 1)).alias("building_count"),
-            F.count(F.when(F.col("category") == "highway", 1)).alias("highway_count"),
-        )
-        .select(F.lit(None).cast("string").alias("region"), "*")
-    )
-    return per_region.unionByName(total)
 
 
 def _contains_pairs(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
