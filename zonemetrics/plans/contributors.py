@@ -152,7 +152,7 @@ def sample_rows_per_zone(
     )
 
 
-# Reference SQL (DuckDB) for the exact editor jobs, used by the tests.
+# Equivalent SQL (DuckDB) for the exact editor jobs, used by the tests.
 TOP_CONTRIBUTORS_BY_ZONE_SQL = pairs_sql.PAIRS_PREFIX + """
 , counts AS (
   SELECT country_name, user_id, count(*) AS features FROM pairs

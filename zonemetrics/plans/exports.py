@@ -274,7 +274,7 @@ def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_states(tables.map_features(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the listing and row jobs, used by the tests.
+# Equivalent SQL (DuckDB) for the listing and row jobs, used by the tests.
 _SECONDS = "epoch(date_trunc('second', last_modified))"
 
 LIST_EXPORT_OBJECTS_SQL = f"""

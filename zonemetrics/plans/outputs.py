@@ -36,7 +36,7 @@ def write_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     return lines.select(F.lit(name).alias("file_name"), *lines.columns)
 
 
-# Reference SQL (DuckDB) for the written files, used by the tests.
+# Equivalent SQL (DuckDB) for the written files, used by the tests.
 WRITE_ZONE_TOTALS_CSV_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY zone_id) AS INTEGER) AS line, country_name, building_count, highway_count
 FROM ({reports.ZONE_TOTALS_SQL})"""

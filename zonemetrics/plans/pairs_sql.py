@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for typed points and point-zone pairs.
+"""Equivalent SQL (DuckDB dialect) for typed points and point-zone pairs.
 
 These statements restate the spatial rules without a grid: each point is
 range-joined to the edges whose latitude span holds it, and the crossing rule

@@ -277,7 +277,7 @@ def zone_feature_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the report jobs, used by the tests.
+# Equivalent SQL (DuckDB) for the report jobs, used by the tests.
 _NEWEST_SNAPSHOT = (
     "(SELECT split_part(key, '/', 1) FROM export_objects "
     "ORDER BY epoch(date_trunc('second', last_modified)) DESC, key ASC LIMIT 1)"

@@ -101,7 +101,7 @@ def zone_layer_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Z.zone_layer_checks(inputs.layer(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the spatial jobs, used by the tests.
+# Equivalent SQL (DuckDB) for the spatial jobs, used by the tests.
 def _distinct_points_sql(code: int, min_zones: int) -> str:
     return pairs_sql.PAIRS_PREFIX + f"""
 , hits AS (
