@@ -89,3 +89,16 @@ def test_null_and_far_points_match_nothing(spark, layer):
     )
     rows = sj.locate(df, sj.build_index(zones, 1.0)).collect()
     assert len(rows) == 4 and all(r.matches == [] for r in rows)
+
+
+def test_saved_index_gives_same_matches(spark, layer, tmp_path):
+    zones, edges = layer
+    pts = sample_points(edges, n=100, seed=12)
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "pid int, lon double, lat double")
+    built = sj.build_index(zones, 2.0)
+    sj.save_index(built, str(tmp_path / "index"))
+    loaded = sj.load_index(spark, str(tmp_path / "index"))
+    assert (loaded.cell_size, loaded.entries, loaded.edges) == (2.0, built.entries, built.edges)
+    a = sorted((r.pid, r.zone_id, r.on_boundary) for r in sj.join_intersects(df, built).collect())
+    b = sorted((r.pid, r.zone_id, r.on_boundary) for r in sj.join_intersects(df, loaded).collect())
+    assert a == b

@@ -117,3 +117,27 @@ def with_crs(df, columns: tuple[str, str] = ("lon", "lat"), crs: str = "EPSG:432
 
 def crs_of(df, column: str = "lon") -> str | None:
     return df.schema[column].metadata.get("crs")
+
+
+def make_point(lon: Column | str = "lon", lat: Column | str = "lat") -> Column:
+    """A point struct ``<x, y>`` with longitude as x and latitude as y."""
+    x = F.col(lon) if isinstance(lon, str) else lon
+    y = F.col(lat) if isinstance(lat, str) else lat
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
+def geometry_from_geojson(text: Column | str) -> Column:
+    """A GeoJSON ``Polygon`` or ``MultiPolygon`` (text) as parts, rings and vertices; other types give null."""
+    t = F.col(text) if isinstance(text, str) else text
+    kind = F.get_json_object(t, "$.type")
+    coords = F.get_json_object(t, "$.coordinates")
+    poly = F.from_json(coords, "array<array<array<double>>>")
+    multi = F.from_json(coords, "array<array<array<array<double>>>>")
+
+    def rings(part: Column) -> Column:
+        return F.transform(part, lambda ring: F.transform(ring, lambda v: F.struct(v[0].alias("x"), v[1].alias("y"))))
+
+    return (
+        F.when(kind == "Polygon", F.array(rings(poly)))
+        .when(kind == "MultiPolygon", F.transform(multi, rings))
+    )

@@ -102,3 +102,11 @@ def complete_zones(
         "country_name",
         *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures],
     )
+
+
+def merge_counts(partials: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add partial count tables (for example per export file) by key.
+
+    Valid only for additive counts; distinct users must be recomputed instead.
+    """
+    return partials.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])

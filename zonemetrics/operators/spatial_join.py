@@ -46,7 +46,23 @@ class ZoneIndex:
 
 def build_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> ZoneIndex:
     """Build and persist the index of a layer and measure it with one small job."""
-    cells = zone_index(zones, cell_size).persist()
+    return _measured(zone_index(zones, cell_size).persist(), cell_size)
+
+
+def save_index(index: ZoneIndex, path: str) -> None:
+    """Store a built index (one Parquet table) so later jobs skip the build."""
+    index.cells.withColumn("cell_size", F.lit(index.cell_size)).write.mode("errorifexists").parquet(path)
+
+
+def load_index(spark, path: str) -> ZoneIndex:
+    """An index stored by :func:`save_index`, measured again before use."""
+    stored = spark.read.parquet(path)
+    size = stored.select("cell_size").first()
+    cell_size = DEFAULT_CELL_SIZE if size is None else float(size[0])
+    return _measured(stored.drop("cell_size").persist(), cell_size)
+
+
+def _measured(cells: DataFrame, cell_size: float) -> ZoneIndex:
     stats = cells.select(
         F.coalesce(F.sum(F.size("zones")), F.lit(0)).alias("entries"),
         F.coalesce(
