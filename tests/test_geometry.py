@@ -52,7 +52,7 @@ def sample_points(edges, n=400, seed=3):
     return pts
 
 
-@pytest.mark.parametrize("cell_size", [0.5, 1.0, 3.0, 10.0])
+@pytest.mark.parametrize("cell_size", [0.125, 0.5, 1.0, 3.0, 10.0])
 def test_matches_brute_force(spark, layer, cell_size):
     zones, edges = layer
     pts = sample_points(edges)

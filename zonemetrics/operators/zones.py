@@ -9,6 +9,8 @@ index built here stays the same when the edit tables grow a thousandfold.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,6 +188,28 @@ def zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFr
     )
 
 
+def choose_cell_size(
+    zones: DataFrame, edges_per_cell: float = 2.0, max_entries: int = 2_000_000, lo: float = 1 / 64, hi: float = 4.0
+) -> float:
+    """A grid cell size suited to a layer, as a power of two in degrees.
+
+    The exact test costs about the number of edges stored per cell, so the
+    cell should span a few edges (``edges_per_cell`` times the mean edge
+    length); it must also stay large enough that the cells covering all
+    bounding boxes fit an entry budget (``max_entries``), which bounds the
+    index that is broadcast.  One small aggregation over the layer.
+    """
+    e = zone_edges(zones)
+    length = F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2)
+    stats = e.agg(F.avg(length).alias("mean_len")).first()
+    area = zone_bbox(zones).agg(F.sum((F.col("xmax") - F.col("xmin") + 1) * (F.col("ymax") - F.col("ymin") + 1))).first()[0]
+    if stats is None or stats["mean_len"] is None:
+        return DEFAULT_CELL_SIZE
+    want = max(edges_per_cell * stats["mean_len"], math.sqrt((area or 0.0) / max_entries))
+    want = min(max(want, lo), hi)
+    return 2.0 ** round(math.log2(want))
+
+
 def zone_layer_checks(zones: DataFrame) -> DataFrame:
     """Structural checks per record: shapes, rings, holes, vertices, unclosed rings, repeated names."""
     g = F.col("geometry")

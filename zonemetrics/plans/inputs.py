@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemetrics.operators.spatial_join import ZoneIndex, build_index, zone_attributes
-from zonemetrics.operators.zones import DEFAULT_CELL_SIZE
+from zonemetrics.operators.zones import choose_cell_size
 from zonemetrics.sources import tables
 from zonemetrics.sources.points import typed_points
 
@@ -23,15 +23,19 @@ def layer(spark: SparkSession, tables_dir: str, name: str = "zones") -> DataFram
 _INDEXES: dict[tuple[str, str, str, float], ZoneIndex] = {}
 
 
-def index(spark: SparkSession, tables_dir: str, name: str = "zones", cell_size: float = DEFAULT_CELL_SIZE) -> ZoneIndex:
+def index(spark: SparkSession, tables_dir: str, name: str = "zones", cell_size: float | None = None) -> ZoneIndex:
     """The grid index of a boundary layer, built once per session, layer and cell size.
 
-    The index is persisted in the session; jobs of the same session reuse it.
-    Call :func:`forget_indexes` after replacing a layer's files in place.
+    Without a cell size, one suited to the layer's detail is chosen
+    (:func:`zonemetrics.operators.zones.choose_cell_size`).  The index is
+    persisted in the session; jobs of the same session reuse it.  Call
+    :func:`forget_indexes` after replacing a layer's files in place.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, name, float(cell_size))
+    key = (spark.sparkContext.applicationId, tables_dir, name, cell_size)
     if key not in _INDEXES:
-        _INDEXES[key] = build_index(layer(spark, tables_dir, name), cell_size)
+        zones = layer(spark, tables_dir, name)
+        size = choose_cell_size(zones) if cell_size is None else float(cell_size)
+        _INDEXES[key] = build_index(zones, size)
     return _INDEXES[key]
 
 
