@@ -2,9 +2,9 @@
 
 Repeated rows at one location are first collapsed into one weighted point, so
 a location holding a large share of all rows is a single row from then on.
-Neighbours are found by bucketing points into grid cells of side ``eps`` and
-comparing each point only with points of its own and the eight surrounding
-cells; clusters are connected components of core points within ``eps``.
+Neighbour rows are counted from sub-cell totals, checking individual
+locations only in sub-cells that cross a location's radius; clusters are
+connected components of sub-cells holding core locations within ``eps``.
 """
 
 from __future__ import annotations
@@ -26,39 +26,119 @@ def weighted_points(points: DataFrame) -> DataFrame:
     return usable.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("w"))
 
 
-def neighbour_pairs(pts: DataFrame, eps: float) -> DataFrame:
-    """Pairs of distinct locations (including each with itself) within ``eps``, with the other's weight."""
-    e = F.lit(eps)
-    cells = pts.select("lon", "lat", "w", F.floor(F.col("lon") / e).alias("cx"), F.floor(F.col("lat") / e).alias("cy"))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probes = cells.select(
-        F.col("lon").alias("p_lon"), F.col("lat").alias("p_lat"), "cx", "cy", F.explode(offsets).alias("o")
-    ).select("p_lon", "p_lat", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"))
-    near = probes.join(cells, ["cx", "cy"])
-    d2 = (F.col("p_lon") - F.col("lon")) ** 2 + (F.col("p_lat") - F.col("lat")) ** 2
-    return near.where(d2 <= e * e).select("p_lon", "p_lat", F.col("lon").alias("q_lon"), F.col("lat").alias("q_lat"), "w")
+SUBDIVISIONS = 2
+# Sub-cell edges are widened by this much when deciding that a sub-cell lies
+# wholly inside or outside a radius, so rounding in the cell numbers can only
+# send a sub-cell to the exact test, never misclassify it.
+MARGIN = 1e-9
+
+
+def _with_subcell(df: DataFrame, side: float) -> DataFrame:
+    s = F.lit(side)
+    return df.withColumn("sx", F.floor(F.col("lon") / s)).withColumn("sy", F.floor(F.col("lat") / s))
+
+
+def _probes(points: DataFrame, reach: int) -> DataFrame:
+    """Each point with every sub-cell key within ``reach`` sub-cells of its own."""
+    offsets = F.array(
+        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]
+    )
+    return points.select("*", F.explode(offsets).alias("_o")).select(
+        *[c for c in points.columns if c not in ("sx", "sy")],
+        (F.col("sx") + F.col("_o.dx")).alias("qx"),
+        (F.col("sy") + F.col("_o.dy")).alias("qy"),
+    )
+
+
+def _classify(side: float, eps: float):
+    """Columns telling whether sub-cell (qx, qy) lies wholly within, or wholly beyond, ``eps`` of (lon, lat)."""
+    s, m = F.lit(side), F.lit(MARGIN)
+    x0, x1 = F.col("qx") * s - m, (F.col("qx") + 1) * s + m
+    y0, y1 = F.col("qy") * s - m, (F.col("qy") + 1) * s + m
+    x, y = F.col("lon"), F.col("lat")
+    near_dx = F.greatest(F.lit(0.0), x0 - x, x - x1)
+    near_dy = F.greatest(F.lit(0.0), y0 - y, y - y1)
+    far_dx = F.greatest(F.abs(x - x0), F.abs(x - x1))
+    far_dy = F.greatest(F.abs(y - y0), F.abs(y - y1))
+    e2 = F.lit(eps * eps)
+    return (far_dx * far_dx + far_dy * far_dy <= e2), (near_dx * near_dx + near_dy * near_dy > e2)
+
+
+def _within(eps: float) -> F.Column:
+    return (F.col("lon") - F.col("q_lon")) ** 2 + (F.col("lat") - F.col("q_lat")) ** 2 <= F.lit(eps * eps)
+
+
+def neighbour_weights(pts: DataFrame, eps: float) -> DataFrame:
+    """Rows within ``eps`` of every distinct location (its own rows included).
+
+    Locations are summarised per sub-cell of side ``eps / SUBDIVISIONS``.  A
+    sub-cell wholly inside the radius adds its total weight, one wholly
+    outside adds nothing, and only sub-cells crossing the circle are checked
+    location by location, so a dense area never becomes all its pairs.
+    """
+    side = eps / SUBDIVISIONS
+    cells = _with_subcell(pts, side)
+    totals = cells.groupBy(F.col("sx").alias("qx"), F.col("sy").alias("qy")).agg(F.sum("w").alias("qw"))
+    probes = _probes(cells.select("lon", "lat", "sx", "sy"), SUBDIVISIONS + 1).join(totals, ["qx", "qy"])
+    inside, outside = _classify(side, eps)
+    probes = probes.withColumn("_in", inside).withColumn("_out", outside).persist()
+    whole = probes.where(F.col("_in")).groupBy("lon", "lat").agg(F.sum("qw").alias("n_whole"))
+    partial = probes.where(~F.col("_in") & ~F.col("_out")).select("lon", "lat", "qx", "qy")
+    others = cells.select(F.col("sx").alias("qx"), F.col("sy").alias("qy"), F.col("lon").alias("q_lon"), F.col("lat").alias("q_lat"), "w")
+    exact = partial.join(others, ["qx", "qy"]).where(_within(eps)).groupBy("lon", "lat").agg(F.sum("w").alias("n_exact"))
+    return (
+        pts.select("lon", "lat")
+        .join(whole, ["lon", "lat"], "left")
+        .join(exact, ["lon", "lat"], "left")
+        .select("lon", "lat", (F.coalesce("n_whole", F.lit(0)) + F.coalesce("n_exact", F.lit(0))).alias("neighbours"))
+    )
+
+
+def core_links(core: DataFrame, eps: float) -> DataFrame:
+    """Edges between sub-cells holding core locations that lie within ``eps`` of each other.
+
+    Sub-cells are small enough (diagonal below ``eps``) that all core
+    locations of one sub-cell are linked, so each becomes one vertex.
+    """
+    side = eps / SUBDIVISIONS
+    cells = _with_subcell(core, side)
+    core_cells = cells.select(F.col("sx").alias("qx"), F.col("sy").alias("qy")).distinct()
+    probes = _probes(cells.select("lon", "lat", "sx", "sy").withColumn("ax", F.col("sx")).withColumn("ay", F.col("sy")), SUBDIVISIONS + 1)
+    probes = probes.join(core_cells, ["qx", "qy"])
+    inside, outside = _classify(side, eps)
+    probes = probes.withColumn("_in", inside).withColumn("_out", outside)
+    sure = probes.where(F.col("_in")).select("ax", "ay", "qx", "qy")
+    others = cells.select(F.col("sx").alias("qx"), F.col("sy").alias("qy"), F.col("lon").alias("q_lon"), F.col("lat").alias("q_lat"))
+    checked = (
+        probes.where(~F.col("_in") & ~F.col("_out"))
+        .join(others, ["qx", "qy"])
+        .where(_within(eps))
+        .select("ax", "ay", "qx", "qy")
+    )
+    links = sure.unionByName(checked).distinct()
+    return links.select(
+        F.struct(F.col("ax").alias("x"), F.col("ay").alias("y")).alias("src"),
+        F.struct(F.col("qx").alias("x"), F.col("qy").alias("y")).alias("dst"),
+    )
 
 
 def hotspots(points: DataFrame, eps: float = EPS, min_rows: int = MIN_ROWS) -> DataFrame:
     """One row per core location: its cluster's smallest (lon, lat) core location and its neighbour rows."""
-    pairs = neighbour_pairs(weighted_points(points), eps).persist()
-    counts = pairs.groupBy("p_lon", "p_lat").agg(F.sum("w").alias("neighbours"))
-    core = counts.where(F.col("neighbours") >= min_rows)
-    core_ids = core.select(F.struct(F.col("p_lon").alias("lon"), F.col("p_lat").alias("lat")).alias("id"))
-    links = (
-        pairs.join(core.select("p_lon", "p_lat"), ["p_lon", "p_lat"], "left_semi")
-        .join(core.select(F.col("p_lon").alias("q_lon"), F.col("p_lat").alias("q_lat")), ["q_lon", "q_lat"], "left_semi")
-        .select(
-            F.struct(F.col("p_lon").alias("lon"), F.col("p_lat").alias("lat")).alias("src"),
-            F.struct(F.col("q_lon").alias("lon"), F.col("q_lat").alias("lat")).alias("dst"),
-        )
+    pts = weighted_points(points).persist()
+    core = neighbour_weights(pts, eps).where(F.col("neighbours") >= min_rows).persist()
+    side = eps / SUBDIVISIONS
+    core_cells = _with_subcell(core, side).select(
+        "lon", "lat", "neighbours", F.struct(F.col("sx").alias("x"), F.col("sy").alias("y")).alias("cell")
     )
-    comp = connected_components(core_ids, links)
-    return comp.join(core.select(F.struct(F.col("p_lon").alias("lon"), F.col("p_lat").alias("lat")).alias("id"), "neighbours"), "id").select(
-        F.col("id.lon").alias("lon"),
-        F.col("id.lat").alias("lat"),
-        F.col("component.lon").alias("cluster_lon"),
-        F.col("component.lat").alias("cluster_lat"),
+    vertices = core_cells.select(F.col("cell").alias("id")).distinct()
+    comp = connected_components(vertices, core_links(core.select("lon", "lat"), eps))
+    labelled = core_cells.join(comp.withColumnRenamed("id", "cell"), "cell")
+    first = labelled.groupBy("component").agg(F.min(F.struct("lon", "lat")).alias("rep"))
+    return labelled.join(first, "component").select(
+        "lon",
+        "lat",
+        F.col("rep.lon").alias("cluster_lon"),
+        F.col("rep.lat").alias("cluster_lat"),
         F.col("neighbours").cast("long").alias("neighbours"),
     )
 
