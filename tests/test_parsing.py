@@ -60,3 +60,18 @@ def test_month_end_ignores_session_zone(spark):
 def test_snapshot_of(spark):
     df = spark.createDataFrame([("2018-03-12/a.csv",), ("2018-03-12/sub/b.csv",), ("top.csv",)], "k string")
     assert [r[0] for r in df.select(snapshot_of("k")).collect()] == ["2018-03-12", "2018-03-12", "top.csv"]
+
+
+def test_strict_mode_raises_on_malformed_text(spark):
+    import pytest
+
+    from zonemetrics.sources.points import typed_points
+
+    # made-up export rows for the test
+    schema = "lat string, lon string, building_or_hwy string, user string, timestamp string"
+    clean = spark.createDataFrame([("1.5", "2.5", "building", "u", "2016-01-01T00:00:00Z"), (None, None, None, None, None)], schema)
+    assert typed_points(clean, keep=[], errors="raise").count() == 2
+    dirty = spark.createDataFrame([("n/a", "2.5", "building", "u", "2016-01-01T00:00:00Z")], schema)
+    assert typed_points(dirty, keep=[]).first().lat is None
+    with pytest.raises(Exception, match="malformed lat"):
+        typed_points(dirty, keep=[], errors="raise").collect()

@@ -3,6 +3,11 @@
     python -m zonemetrics monthly-report TABLES_DIR OUT_DIR [--publish URI]
     python -m zonemetrics zone-totals TABLES_DIR OUT_FILE [--publish URI]
     python -m zonemetrics monthly-report-files BUCKET_ROOT ZONES_PARQUET OUT_DIR [--publish URI]
+    python -m zonemetrics refresh BUCKET_ROOT ZONES_PARQUET OUT_DIR CHECKPOINT_DIR
+
+``refresh`` is meant for a scheduler or a boot-time hook: it takes every CSV
+result that arrived since its last run, recomputes the monthly report of each
+snapshot folder that received files, and stops.
 """
 
 from __future__ import annotations
@@ -12,10 +17,13 @@ import argparse
 from pyspark.sql import SparkSession
 
 from zonemetrics.operators import snapshots as S
+from zonemetrics.operators import spatial_join as sj
+from zonemetrics.operators.zones import choose_cell_size
 from zonemetrics.plans import reports
 from zonemetrics.session import RECOMMENDED_CONF
 from zonemetrics.sinks import reports as sink
 from zonemetrics.sources import tables
+from zonemetrics.streaming import arrivals
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -34,13 +42,25 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("zones")
     f.add_argument("out_dir")
     f.add_argument("--publish", help="metrics location; an existing report there is replaced")
+    r = sub.add_parser("refresh", help="refresh per-snapshot reports for files that arrived since the last run")
+    r.add_argument("bucket_root")
+    r.add_argument("zones")
+    r.add_argument("out_dir")
+    r.add_argument("checkpoint")
+    r.add_argument("--files-per-trigger", type=int, default=16)
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"zonemetrics-{args.job}")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    if args.job in ("monthly-report", "monthly-report-files"):
+    if args.job == "refresh":
+        zones = spark.read.parquet(args.zones)
+        index = sj.build_index(zones, choose_cell_size(zones))
+        handler = arrivals.refresh_reports_handler(spark, args.bucket_root, args.out_dir, index, zones)
+        arrivals.run(spark, args.bucket_root, args.checkpoint, handler, args.files_per_trigger)
+        print(f"{args.out_dir.rstrip('/')}/reports")
+    elif args.job in ("monthly-report", "monthly-report-files"):
         if args.job == "monthly-report":
             snapshot = S.latest_snapshot_name(tables.export_objects(spark, args.tables_dir))
             report = reports.monthly_zone_metrics(spark, args.tables_dir)

@@ -16,23 +16,38 @@ from zonemetrics.functions.parsing import parse_coordinate, parse_event_time
 ID_COLUMNS = ["source_key", "feature_type", "feature_id", "version"]
 
 
-def typed_points(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def typed_points(rows: DataFrame, keep: list[str] | None = None, errors: str = "null") -> DataFrame:
     """Parse export rows into points.
 
     Output: the ``keep`` columns (default: identifying columns present in the
     input), then ``lon``, ``lat`` (finite doubles or null), ``category`` (the
     category text unchanged), ``user_id`` (the editor text unchanged; 'NA' and
     '007' stay text) and ``ts`` (UTC instant or null).
+
+    ``errors='null'`` (default) turns malformed coordinate or time text into
+    null; ``errors='raise'`` fails the job on the first such value instead.
+    A missing value is null in both modes.
     """
+    if errors not in ("null", "raise"):
+        raise ValueError("errors must be 'null' or 'raise'")
     if keep is None:
         keep = [c for c in ID_COLUMNS if c in rows.columns]
+
+    lon, lat = parse_coordinate("lon"), parse_coordinate("lat")
+    ts = parse_event_time("timestamp")
+    if errors == "raise":
+        lon = F.when(F.col("lon").isNotNull() & lon.isNull(), F.raise_error(F.concat(F.lit("malformed lon: "), F.col("lon")))).otherwise(lon)
+        lat = F.when(F.col("lat").isNotNull() & lat.isNull(), F.raise_error(F.concat(F.lit("malformed lat: "), F.col("lat")))).otherwise(lat)
+        ts = F.when(
+            F.col("timestamp").isNotNull() & ts.isNull(), F.raise_error(F.concat(F.lit("malformed timestamp: "), F.col("timestamp")))
+        ).otherwise(ts)
     return rows.select(
         *keep,
-        parse_coordinate("lon").alias("lon"),
-        parse_coordinate("lat").alias("lat"),
+        lon.alias("lon"),
+        lat.alias("lat"),
         F.col("building_or_hwy").alias("category"),
         F.col("user").alias("user_id"),
-        parse_event_time("timestamp").alias("ts"),
+        ts.alias("ts"),
     )
 
 
