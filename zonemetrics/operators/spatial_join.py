@@ -76,9 +76,10 @@ def _measured(cells: DataFrame, cell_size: float) -> ZoneIndex:
 def spread(points: DataFrame) -> DataFrame:
     """Give a CPU-heavy step at least as many tasks as the session has cores.
 
-    Large inputs already arrive in many partitions and are left alone; a
-    small input held in one or two files would otherwise keep most cores idle
-    during the exact tests.
+    Meant for inputs that are plain file scans (asking for their partition
+    count only plans the scan).  Large inputs already arrive in many
+    partitions and are left alone; a small input held in one or two files
+    would otherwise keep most cores idle during the exact tests.
     """
     want = points.sparkSession.sparkContext.defaultParallelism
     if points.rdd.getNumPartitions() < want:
@@ -97,12 +98,14 @@ def locate(
     lat: str = "lat",
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salt: int = 16,
-    spread_input: bool = True,
+    spread_input: bool = False,
 ) -> DataFrame:
     """Add ``matches``: ``array<struct<zone_id, location, region>>`` of the zones a point touches.
 
     Every input row is kept (points without coordinates, or outside every zone,
-    get an empty array), so callers choose inner or outer semantics.  Matches
+    get an empty array), so callers choose inner or outer semantics.  With
+    ``spread_input`` a plain-scan input is first spread over the session's
+    cores (see :func:`spread`).  Matches
     are in ascending ``zone_id`` order; location is 1 on a boundary, 2 inside.
     """
     s = index.cell_size

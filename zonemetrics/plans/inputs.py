@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemetrics.operators.spatial_join import ZoneIndex, build_index, zone_attributes
+from zonemetrics.operators.spatial_join import ZoneIndex, build_index, spread, zone_attributes
 from zonemetrics.operators.zones import choose_cell_size
 from zonemetrics.sources import tables
 from zonemetrics.sources.points import typed_points
 
 
-def points(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    """Typed points of all export rows (or of the given rows)."""
-    return typed_points(tables.map_features(spark, tables_dir) if rows is None else rows)
+def points(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None, scan: bool = True) -> DataFrame:
+    """Typed points of all export rows (or of the given rows).
+
+    ``scan`` says the rows are a plain (possibly filtered) table scan, which
+    may then be spread over all cores for the exact tests; pass ``False`` for
+    rows that already went through a shuffle or a join.
+    """
+    pts = typed_points(tables.map_features(spark, tables_dir) if rows is None else rows)
+    return spread(pts) if scan else pts
 
 
 def layer(spark: SparkSession, tables_dir: str, name: str = "zones") -> DataFrame:

@@ -28,8 +28,10 @@ from zonemetrics.sources.points import positional_points
 TOTALS = ["building_count", "highway_count"]
 
 
-def named_intersects(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    pairs = sj.join_intersects(inputs.points(spark, tables_dir, rows), inputs.index(spark, tables_dir))
+def named_intersects(
+    spark: SparkSession, tables_dir: str, rows: DataFrame | None = None, scan: bool = True
+) -> DataFrame:
+    pairs = sj.join_intersects(inputs.points(spark, tables_dir, rows, scan), inputs.index(spark, tables_dir))
     return inputs.with_names(pairs, inputs.layer(spark, tables_dir))
 
 
@@ -59,7 +61,7 @@ def monthly_zone_metrics_from_bucket(spark: SparkSession, bucket_root: str, zone
 
     snapshot, rows = read_snapshot_files(spark, bucket_root)
     index = sj.build_index(zones)
-    pairs = sj.join_intersects(inputs.points(spark, "", rows), index)
+    pairs = sj.join_intersects(inputs.points(spark, "", rows, scan=False), index)
     return snapshot, _report(inputs.with_names(pairs, zones))
 
 
@@ -96,7 +98,7 @@ def latest_states(rows: DataFrame) -> DataFrame:
 def monthly_zone_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly metrics over the whole campaign, each distinct edit state counted once."""
     rows = latest_states(tables.map_features(spark, tables_dir))
-    return _report(named_intersects(spark, tables_dir, rows))
+    return _report(named_intersects(spark, tables_dir, rows, scan=False))
 
 
 def monthly_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
