@@ -255,7 +255,7 @@ def first_match_counts_by_name(spark: SparkSession, tables_dir: str) -> DataFram
 
 def zone_feature_counts_from(rows: DataFrame, zones: DataFrame, index: sj.ZoneIndex, report_zones: DataFrame) -> DataFrame:
     """Features per reporting-layer record: rows read by position, first match, looked up by exact name."""
-    pts = positional_points(rows)
+    pts = sj.spread(positional_points(rows))
     first = sj.join_first_match(pts, index)
     per_zone = first.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"))
     per_name = (
