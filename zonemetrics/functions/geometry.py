@@ -50,28 +50,17 @@ def crosses(e: Column, x: Column, y: Column) -> Column:
 
 
 def location(edges: Column, x: Column, y: Column, extra_crossings: Column | None = None) -> Column:
-    """Location code of point ``(x, y)`` against an array of edges, in one pass.
+    """Location code of point ``(x, y)`` against an array of edges.
 
     ``extra_crossings`` adds crossings of edges that were summarised instead of
-    stored (see the grid index).
+    stored (see the grid index).  The border test stops at the first edge the
+    point lies on; the crossing count is only needed when there is none.
     """
-    init = F.struct(F.lit(False).alias("on"), F.lit(0).alias("n"))
     extra = F.lit(0) if extra_crossings is None else extra_crossings
-
-    def step(acc: Column, e: Column) -> Column:
-        return F.struct(
-            (acc["on"] | on_edge(e, x, y)).alias("on"),
-            (acc["n"] + F.when(crosses(e, x, y), 1).otherwise(0)).alias("n"),
-        )
-
-    def finish(acc: Column) -> Column:
-        return (
-            F.when(acc["on"], F.lit(BOUNDARY))
-            .when((acc["n"] + extra) % 2 == 1, F.lit(INSIDE))
-            .otherwise(F.lit(OUTSIDE))
-        )
-
-    return F.aggregate(F.coalesce(edges, F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")), init, step, finish)
+    es = F.coalesce(edges, F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
+    on = F.exists(es, lambda e: on_edge(e, x, y))
+    n = F.size(F.filter(es, lambda e: crosses(e, x, y)))
+    return F.when(on, F.lit(BOUNDARY)).when((n + extra) % 2 == 1, F.lit(INSIDE)).otherwise(F.lit(OUTSIDE))
 
 
 def pair_starts(n: Column) -> Column:
