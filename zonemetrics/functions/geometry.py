@@ -34,13 +34,13 @@ def edge_side(e: Column, x: Column, y: Column) -> Column:
 
 
 def on_edge(e: Column, x: Column, y: Column) -> Column:
-    c = edge_side(e, x, y)
+    # Bounding-box comparisons first: most edges fail them before any product is computed.
     return (
-        (c == 0)
+        (y >= F.least(e["y1"], e["y2"]))
+        & (y <= F.greatest(e["y1"], e["y2"]))
         & (x >= F.least(e["x1"], e["x2"]))
         & (x <= F.greatest(e["x1"], e["x2"]))
-        & (y >= F.least(e["y1"], e["y2"]))
-        & (y <= F.greatest(e["y1"], e["y2"]))
+        & (edge_side(e, x, y) == 0)
     )
 
 
