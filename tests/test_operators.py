@@ -52,3 +52,17 @@ def test_recency_ties_and_snapshot_choice(spark):
     assert keys == ["2018-03-12/a.csv", "2018-03-12/sub/b.csv"]
     ranks = {r.key: r.rank for r in S.sort_by_recency(listing).collect()}
     assert ranks["2018-04-01/d.csv"] == 2 and ranks["2018-04-01/e.csv"] == 3
+
+
+def test_missing_keys_fail_unless_skipped(spark, small_tables):
+    import pytest
+
+    from zonemetrics.plans import reports
+
+    keys = reports.second_newest_folder_keys(spark, small_tables)
+    with pytest.raises(FileNotFoundError, match="absent/none.csv"):
+        reports.zone_totals_for_keys_from(spark, small_tables, keys + ["absent/none.csv"])
+    totals, absent = reports.zone_totals_for_keys_from(spark, small_tables, keys + ["absent/none.csv"], missing="skip")
+    assert absent == ["absent/none.csv"]
+    plain, none_missing = reports.zone_totals_for_keys_from(spark, small_tables, keys)
+    assert none_missing == [] and sorted(tuple(r) for r in totals.collect()) == sorted(tuple(r) for r in plain.collect())
