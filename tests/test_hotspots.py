@@ -41,3 +41,13 @@ def test_matches_brute_force(spark):
     want = brute(valid, 0.05, 25)
     assert got == want
     assert len({c for c, _ in got.values()}) >= 4
+
+
+def test_dense_cluster_uses_whole_subcells_correctly(spark):
+    rnd = random.Random(8)
+    # made-up dense cluster: many distinct locations inside a 0.06-degree box, plus a sparse ring around it
+    pts = [(round(5.0 + rnd.uniform(0, 0.06), 5), round(5.0 + rnd.uniform(0, 0.06), 5)) for _ in range(400)]
+    pts += [(5.03 + 0.07 * rnd.choice([-1, 1]), 5.03 + rnd.uniform(-0.07, 0.07)) for _ in range(40)]
+    df = spark.createDataFrame(pts, "lon double, lat double")
+    got = {(r.lon, r.lat): ((r.cluster_lon, r.cluster_lat), r.neighbours) for r in hotspots(df, 0.05, 25).collect()}
+    assert got == brute(pts, 0.05, 25) and len(got) > 300
