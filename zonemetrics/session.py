@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE re-plans joins and coalesces partitions at
 # runtime, skew-join splitting guards against a hot key, and the UTC zone makes
@@ -35,16 +36,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "zonem
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when it is unset (a
-    local session) is a fresh temporary folder created and recorded.
+    On a cluster this must be set to shared storage.  Only when it is unset in
+    a local session is a fresh temporary folder created and used.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
-        d = tempfile.mkdtemp(prefix="zonemetrics-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+        shared = tempfile.mkdtemp(prefix="zonemetrics-ckpt-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return shared
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored once as Parquet in the shared checkpoint folder and read back.
+
+    Cuts the lineage and spares later steps the recomputation; the files
+    outlive any executor.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
