@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonemetrics.operators import snapshots as S
 from zonemetrics.plans import reports
+from zonemetrics.session import scratch_folder
 from zonemetrics.sinks import reports as sink
 from zonemetrics.sources import tables
 
@@ -18,7 +19,7 @@ MONTHLY_SCHEMA = (
 
 def write_zone_totals_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the zone totals twice to one file (the second replaces the first) and read it back."""
-    out = out_dir or sink.scratch_folder(spark, "zone-totals")
+    out = out_dir or scratch_folder(spark, "zone-totals")
     path = f"{out}/zone_totals.csv"
     totals = reports.zone_totals(spark, tables_dir).persist()
     sink.write_zone_totals(totals, path)
@@ -28,7 +29,7 @@ def write_zone_totals_csv(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def write_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the flagship report as one CSV named after its snapshot and read it back."""
-    out = out_dir or sink.scratch_folder(spark, "monthly-report")
+    out = out_dir or scratch_folder(spark, "monthly-report")
     snapshot = S.latest_snapshot_name(tables.export_objects(spark, tables_dir))
     path = sink.write_monthly_report(reports.monthly_zone_metrics(spark, tables_dir), out, snapshot)
     name = path.rsplit("/", 1)[-1]

@@ -50,12 +50,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return shared
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` stored once as Parquet in the shared checkpoint folder and read back.
 
     Cuts the lineage and spares later steps the recomputation; the files
     outlive any executor.
     """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
