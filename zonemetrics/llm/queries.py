@@ -2,12 +2,53 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonemetrics.llm.exact_dedup import exact_duplicates
 from zonemetrics.llm.jaccard_join import jaccard_components
+from zonemetrics.llm.mixing import mixed_sizes
+from zonemetrics.llm.sharding import shard_slots
+from zonemetrics.llm.token_files import read_token_files, write_token_files
+from zonemetrics.session import scratch_folder
 from zonemetrics.sources.tables import read_table
 
+SHARDS = 8
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+
+
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "documents")
+
 
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by links of at least 90% equal three-word shingles."""
-    return jaccard_components(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
+    return jaccard_components(_documents(spark, tables_dir), shingle_words=3, percent=90)
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays of those equal but for white space."""
+    return exact_duplicates(_documents(spark, tables_dir))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in eight contiguous shards of nearly equal bytes."""
+    placed = shard_slots(_documents(spark, tables_dir), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of half as much again as the corpus takes of every document."""
+    return mixed_sizes(_documents(spark, tables_dir), SOURCE_WEIGHTS, MIX_SHARE)
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the token files."""
+    path = scratch_folder(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(_documents(spark, tables_dir), path, tokenizer, end_id=1, by_words=True)
+    tokens = read_token_files(spark, path)
+    return tokens.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
