@@ -3,7 +3,9 @@
 import random
 import re
 
-from zonemetrics.llm.jaccard_join import jaccard_components
+from odd_rows import no_documents, odd_documents
+
+from zonemetrics.llm.jaccard_join import jaccard_components, without_near_copies
 
 
 def _set(text, length):
@@ -68,3 +70,13 @@ def test_empty_table_and_null_ids(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "other words here"), (None, None)], "doc_id long, text string")
     got = sorted(map(str, (tuple(r) for r in jaccard_components(rows).collect())))
     assert got == sorted(map(str, [(None, 2, 4), (4, 2, 4), (4, 1, 4), (None, 0, None)]))
+
+
+def test_one_document_of_each_component_stays(spark):
+    docs = odd_documents(spark)
+    kept = without_near_copies(docs)
+    assert kept.columns == docs.columns
+    components = jaccard_components(docs).where("n_shingles > 0")
+    wordless = jaccard_components(docs).where("n_shingles = 0").count()
+    assert kept.count() == components.select("component_id").distinct().count() + wordless
+    assert without_near_copies(no_documents(spark)).collect() == []

@@ -208,7 +208,29 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     null id stays null and counts as larger than any other.  An empty table
     gives an empty result.  Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("row_key"), F.col(text_col).alias("text"))
+    found = _components(_rows(docs, id_col, text_col), shingle_words, percent)
+    return found.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("first.id", "id").alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component: that with the smallest id, null last.
+
+    Rows without words have no copies and stay.  All columns stay as they are.
+    """
+    found = _components(_rows(docs, id_col, text_col), shingle_words, percent)
+    firsts = found.where("n_shingles > 0").select(F.xxhash64("first.id", "first.row_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(text_col)))
+    wordless = F.coalesce(F.translate(text_col, " \t\n\x0b\x0c\r", ""), F.lit("")) == ""
+    kept = keyed.where(~wordless).join(firsts, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.unionByName(keyed.where(wordless)).drop("_key")
+
+
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("row_key"), F.col(text_col).alias("text"))
+
+
+def _components(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Every row's ``id, n_shingles`` and ``first``, the first row of its component."""
     summaries = written(_summaries(rows, shingle_words), "summaries")
     documents = summaries.where("text_key is not null")
     entries = _entries(rows, shingle_words, percent, _frequencies(summaries))
@@ -224,16 +246,17 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             links = star_roots(found if links is None else links.unionByName(found))
         blocks = _left_over(blocks, pivots, shares, measured, links)
         shares *= MORE_PIVOTS
-    return _labelled(documents, links, id_col)
+    return _labelled(documents, links)
 
 
-def _labelled(documents: DataFrame, links: DataFrame | None, id_col: str) -> DataFrame:
-    texts = documents.where("n_shingles > 0").groupBy("text_key").agg(F.min("id").alias("component_id"))
+def _labelled(documents: DataFrame, links: DataFrame | None) -> DataFrame:
+    own = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")
+    texts = documents.where("n_shingles > 0").groupBy("text_key").agg(F.min(own).alias("first"))
     if links is not None:
         known = links.select(F.col("src").alias("text_key"), F.col("dst").alias("root"))
         roots = known.unionByName(links.select(F.col("dst").alias("text_key"), F.col("dst").alias("root")).distinct())
         linked = written(texts.join(roots, "text_key"), "linked")
-        lowest = linked.groupBy("root").agg(F.min("component_id").alias("lowest"))
+        lowest = linked.groupBy("root").agg(F.min("first").alias("lowest"))
         texts = texts.join(linked.join(lowest, "root").select("text_key", "lowest"), "text_key", "left")
-        texts = texts.select("text_key", F.coalesce("lowest", "component_id").alias("component_id"))
-    return documents.join(texts, "text_key", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+        texts = texts.select("text_key", F.coalesce("lowest", "first").alias("first"))
+    return documents.join(texts, "text_key", "left").select("id", "n_shingles", "first")

@@ -4,26 +4,37 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemetrics.llm.decontamination import benchmark_overlaps
 from zonemetrics.llm.exact_dedup import exact_duplicates
 from zonemetrics.llm.jaccard_join import jaccard_components
+from zonemetrics.llm.language_id import learn_languages, predict_language
+from zonemetrics.llm.license_scan import license_spans
+from zonemetrics.llm.line_dedup import without_repeated_lines
 from zonemetrics.llm.mixing import mixed_sizes
 from zonemetrics.llm.sharding import shard_slots
 from zonemetrics.llm.token_files import read_token_files, write_token_files
+from zonemetrics.llm.toxicity import learn_toxicity, score_toxicity
 from zonemetrics.session import scratch_folder
 from zonemetrics.sources.tables import read_table
 
 SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
+TOXIC_SCORE = 0.7
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def _held_out() -> Column:
+    """A third of the ids, which models don't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by links of at least 90% equal three-word shingles."""
     return jaccard_components(_documents(spark, tables_dir), shingle_words=3, percent=90)
@@ -34,6 +45,35 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_duplicates(_documents(spark, tables_dir))
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents and where they stand."""
+    return license_spans(_documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language."""
+    docs = _documents(spark, tables_dir)
+    return predict_language(docs, learn_languages(docs.where(~_held_out())), ["doc_id", _held_out().alias("held_out")])
+
+
+def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier document has too."""
+    return without_repeated_lines(_documents(spark, tables_dir))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, with the labelled documents nearest to it."""
+    docs = _documents(spark, tables_dir)
+    model = learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(~_held_out()))
+    scored = score_toxicity(docs, model, ["doc_id", _held_out().alias("held_out")])
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or nearly so."""
+    return benchmark_overlaps(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in eight contiguous shards of nearly equal bytes."""
     placed = shard_slots(_documents(spark, tables_dir), SHARDS)

@@ -7,6 +7,9 @@ exactly the rules of ``bytes.lower`` and ``bytes.split`` on UTF-8.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import Any
+
 import numpy as np
 import xxhash
 
@@ -17,15 +20,24 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SHORT_TEXT = np.uint64(0xD6E8FEB86659FD93)
 
 
+#: Marks that may stand around a word.
+EDGES = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
 class _Hashes(dict):
+    """Hash of every word asked for, without the ``edges`` around it."""
+
+    def __init__(self, edges: bytes):
+        self.edges = edges
+
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = self[word] = xxhash.xxh64_intdigest(word.strip(self.edges) if self.edges else word)
         return value
 
 
-_hashes = _Hashes()
+_hashes, _plain_hashes = _Hashes(b""), _Hashes(EDGES)
 
 
 def words(text: str | None) -> list[bytes]:
@@ -37,6 +49,11 @@ def word_hashes(found: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, found), dtype=np.uint64, count=len(found))
 
 
+def plain_word_hashes(found: list[bytes]) -> np.ndarray:
+    """Hashes of the words without the punctuation around them."""
+    return np.fromiter(map(_plain_hashes.__getitem__, found), dtype=np.uint64, count=len(found))
+
+
 def _factors(count: int) -> np.ndarray:
     """Odd multipliers, one for each place in a shingle."""
     with np.errstate(over="ignore"):
@@ -70,3 +87,20 @@ def shingle_set(text: str | None, length: int) -> np.ndarray:
         whole = (hashes * _factors(len(hashes))).sum(dtype=np.uint64) + SHORT_TEXT * np.uint64(len(hashes))
         return _scramble(np.array([whole], dtype=np.uint64))
     return np.unique(window_hashes(hashes, length))
+
+
+class HashTable:
+    """Entries by 64-bit hash, with a bitmap that passes over most hashes that have none."""
+
+    BITS = 22
+
+    def __init__(self, entries: dict[int, list]):
+        self.entries = entries
+        self.filter = np.zeros(1 << self.BITS, dtype=bool)
+        self.filter[np.fromiter(entries, np.uint64, len(entries)) >> np.uint64(64 - self.BITS)] = True
+
+    def hits(self, hashes: np.ndarray) -> Iterator[tuple[int, Any]]:
+        """Place in ``hashes`` and entry, for every entry found."""
+        for place in np.flatnonzero(self.filter[hashes >> np.uint64(64 - self.BITS)]).tolist():
+            for entry in self.entries.get(int(hashes[place]), ()):
+                yield place, entry
