@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.llm.words import HashTable, plain_word_hashes, window_hashes, words
+from zonemetrics.llm.words import HashTable, window_hashes, word_hashes
 
 #: Words in a hundred that may differ from the item.
 ERROR_PERCENT = 20
@@ -53,7 +53,7 @@ class ItemIndex:
         self.items: list[tuple[int, list[int], int]] = []
         pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
-            hashes = plain_word_hashes(words(text))
+            hashes = word_hashes(text, plain=True)
             if len(hashes) < LEAST_WORDS:
                 continue
             errors = len(hashes) * error_percent // 100
@@ -65,7 +65,7 @@ class ItemIndex:
 
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """``item_id``, distance, number of words in the item, and the text's words up to the match's end; the best for each item."""
-        hashes = plain_word_hashes(words(text))
+        hashes = word_hashes(text, plain=True)
         starts: dict[int, set[int]] = defaultdict(set)
         for length, table in self.pieces.items():
             for place, (item, start) in table.hits(window_hashes(hashes, length)):

@@ -34,9 +34,9 @@ from zonemetrics.operators.graph import star_roots
 from zonemetrics.session import written
 
 #: Slots (as a power of two) of the table of shingle frequencies by which rarity is judged.
-RARITY_BITS = 20
-#: Slots of that table sent as one row.
-SLICE = 1 << 14
+RARITY_BITS = 22
+#: Slots of that table sent as one row; a task counts a slot up to 255 times.
+SLICE = 1 << 16
 #: How many times more pivots a block gets in every turn after the first.
 MORE_PIVOTS = 32
 #: Rows of a table that is sent to every task instead of being shuffled.
@@ -63,7 +63,7 @@ def _summaries(docs: DataFrame, length: int) -> DataFrame:
             nothing = pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), *nothing], NAMES)
         parts = [(i, counts[i * SLICE : (i + 1) * SLICE]) for i in range(slots // SLICE)]
-        parts = [(i, part.tobytes()) for i, part in parts if part.any()]
+        parts = [(i, np.minimum(part, 255).astype(np.uint8).tobytes()) for i, part in parts if part.any()]
         empty = [pa.nulls(len(parts), kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.int64())]
         yield pa.RecordBatch.from_arrays([*empty, pa.array([i for i, _ in parts], pa.int32()), pa.array([part for _, part in parts], pa.binary())], NAMES)
 
@@ -78,7 +78,7 @@ def _frequencies(summaries: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                totals[i] = totals.get(i, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.int64)
+                totals[i] = totals.get(i, 0) + np.frombuffer(counts, dtype=np.uint8).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["slice", "counts"])
 
     slices = summaries.where("slice is not null").select("slice", "counts")

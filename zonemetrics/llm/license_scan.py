@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.llm.license_notices import NOTICES
-from zonemetrics.llm.words import HashTable, plain_word_hashes, window_hashes, words
+from zonemetrics.llm.words import HashTable, window_hashes, word_hashes
 
 #: Words in a fingerprint, and neighbouring runs of which one is taken: common stretches of four words are found.
 RUN_WORDS, NEIGHBOURING_RUNS = 3, 2
@@ -75,7 +75,7 @@ class NoticeIndex:
     """Notices by the fingerprints in them."""
 
     def __init__(self, notices: Sequence[tuple[str, str]]):
-        self.notices = [(license_id, plain_word_hashes(words(text))) for license_id, text in notices]
+        self.notices = [(license_id, word_hashes(text, plain=True)) for license_id, text in notices]
         found: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, hashes) in enumerate(self.notices):
             runs = window_hashes(hashes, RUN_WORDS)
@@ -85,7 +85,7 @@ class NoticeIndex:
 
     def matches(self, text: str | None) -> list[Match]:
         """Matches in a text that don't overlap, the longest first where they would."""
-        hashes = plain_word_hashes(words(text))
+        hashes = word_hashes(text, plain=True)
         runs = window_hashes(hashes, RUN_WORDS)
         places = winnowed(runs)
         offsets: dict[int, set[int]] = defaultdict(set)

@@ -1,68 +1,79 @@
-"""Words of a text and 64-bit hashes of words and word shingles.
+"""64-bit hashes of a text's words and word shingles.
 
 A word is a maximal run of characters other than space, tab, line feed,
-vertical tab, form feed and carriage return; A-Z are lower-cased.  These are
-exactly the rules of ``bytes.lower`` and ``bytes.split`` on UTF-8.
+vertical tab, form feed and carriage return; A-Z are lower-cased.  All words of
+a text are hashed at once: a running sum over its UTF-8 bytes, each weighted by
+a power of one odd number, gives the polynomial hash of any stretch.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
-import xxhash
-
-#: Words whose hashes one Python worker keeps at a time.
-REMEMBERED_WORDS = 400_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
 SHORT_TEXT = np.uint64(0xD6E8FEB86659FD93)
+#: Bytes that are hashed at a time, up to the next blank.
+STRETCH = 1 << 20
+BLANK = re.compile(rb"[\x20\x09-\x0D]")
+BLANKS = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+#: ASCII punctuation, which may stand around a word.
+MARKS = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 
 
-#: Marks that may stand around a word.
-EDGES = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
-class _Hashes(dict):
-    """Hash of every word asked for, without the ``edges`` around it."""
-
-    def __init__(self, edges: bytes):
-        self.edges = edges
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.strip(self.edges) if self.edges else word)
-        return value
+def _scramble(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * MIX
+    return values ^ (values >> np.uint64(29))
 
 
-_hashes, _plain_hashes = _Hashes(b""), _Hashes(EDGES)
+LETTERS = _scramble(_scramble(np.arange(1, 257, dtype=np.uint64)))
+_powers = np.ones((2, 1), dtype=np.uint64)
 
 
-def words(text: str | None) -> list[bytes]:
-    """Lower-cased words of a text; none for a null text."""
-    return text.encode().lower().split() if text else []
+def _powers_to(count: int) -> np.ndarray:
+    """Powers of the multiplier and of its inverse."""
+    global _powers
+    if _powers.shape[1] < count:
+        steps = np.repeat([[MIX], [UNMIX]], 1 << (count - 1).bit_length(), axis=1)
+        steps[:, 0] = 1
+        _powers = np.cumprod(steps, axis=1, dtype=np.uint64)
+    return _powers
 
 
-def word_hashes(found: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_hashes.__getitem__, found), dtype=np.uint64, count=len(found))
+def _hashes(data: bytes, plain: bool) -> np.ndarray:
+    letters = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], BLANKS[letters], [True]])))
+    starts, ends = edges[::2].copy(), edges[1::2].copy()
+    if plain:
+        while (moved := (starts < ends) & MARKS[letters[np.minimum(starts, len(letters) - 1)]]).any():
+            starts[moved] += 1
+        while (moved := (starts < ends) & MARKS[letters[ends - 1]]).any():
+            ends[moved] -= 1
+    powers = _powers_to(len(letters) + 1)
+    sums = np.zeros(len(letters) + 1, dtype=np.uint64)
+    np.cumsum(LETTERS[letters] * powers[0, : len(letters)], out=sums[1:])
+    return _scramble((sums[ends] - sums[starts]) * powers[1, starts])
 
 
-def plain_word_hashes(found: list[bytes]) -> np.ndarray:
-    """Hashes of the words without the punctuation around them."""
-    return np.fromiter(map(_plain_hashes.__getitem__, found), dtype=np.uint64, count=len(found))
+def word_hashes(text: str | None, plain: bool = False) -> np.ndarray:
+    """Hash of every word in order; with ``plain``, without the punctuation around it.  A null text has no words."""
+    data = text.encode().lower() if text else b""
+    parts, start = [np.empty(0, dtype=np.uint64)], 0
+    while start < len(data):
+        blank = BLANK.search(data, start + STRETCH)
+        end = blank.start() if blank else len(data)
+        parts.append(_hashes(data[start:end], plain))
+        start = end
+    return np.concatenate(parts)
 
 
 def _factors(count: int) -> np.ndarray:
     """Odd multipliers, one for each place in a shingle."""
-    with np.errstate(over="ignore"):
-        return np.cumprod(np.full(count, MIX, dtype=np.uint64)) | np.uint64(1)
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * MIX
-    return values ^ (values >> np.uint64(29))
+    return np.cumprod(np.full(count, MIX, dtype=np.uint64))
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -82,7 +93,7 @@ def shingle_set(text: str | None, length: int) -> np.ndarray:
     A text with fewer than ``length`` words is one shingle of all its words;
     a text without words has none.
     """
-    hashes = word_hashes(words(text))
+    hashes = word_hashes(text)
     if 0 < len(hashes) < length:
         whole = (hashes * _factors(len(hashes))).sum(dtype=np.uint64) + SHORT_TEXT * np.uint64(len(hashes))
         return _scramble(np.array([whole], dtype=np.uint64))
