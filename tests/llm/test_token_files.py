@@ -19,10 +19,10 @@ def test_random_access(ids):
     assert [segment[i] for i in range(len(segment))] == ids
 
 
-@pytest.mark.parametrize("by_words", [True, False])
-def test_files_hold_all_ids_in_order(spark, tmp_path, by_words):
+@pytest.mark.parametrize(("by_words", "segment_tokens"), [(True, 1 << 21), (True, 300), (False, 300)])
+def test_files_hold_all_ids_in_order(spark, tmp_path, by_words, segment_tokens):
     docs = odd_documents(spark)
-    write_token_files(docs, str(tmp_path / "tokens"), TOKENIZER, end_id=1, by_words=by_words)
+    write_token_files(docs, str(tmp_path / "tokens"), TOKENIZER, end_id=1, by_words=by_words, segment_tokens=segment_tokens)
     rows = sorted(read_token_files(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r.start)
     tokenizer, place = Tokenizer.from_file(TOKENIZER), 0
     source = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id))

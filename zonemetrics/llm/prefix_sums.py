@@ -18,26 +18,26 @@ def with_starts(df: DataFrame, order: list[str], size: str, within: str | None =
     sorted rows are written once.
     """
     groups = [within] if within else []
-    ranged = written(df.repartitionByRange(*groups, *order).withColumn("part", F.spark_partition_id()), "ranged")
-    earlier = Window.partitionBy(*groups).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy("part", *groups).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("total"))
+    ranged = written(df.repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id()), "ranged")
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"), F.sum(size).alias("_total"))
     before = totals.select(
-        F.col("part").alias("of_part"),
-        *[F.col(g).alias("of_group") for g in groups],
-        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
-        F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total_before"),
+        F.col("_part").alias("_of_part"),
+        *[F.col(g).alias("_of_group") for g in groups],
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_total_before"),
     )
-    local = Window.partitionBy("part", *groups).orderBy(*order)
+    local = Window.partitionBy("_part", *groups).orderBy(*order)
     summed = ranged.select(
         "*",
-        (F.row_number().over(local) - 1).alias("local_row"),
-        F.coalesce(F.sum(size).over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("local_size"),
+        (F.row_number().over(local) - 1).alias("_local_row"),
+        F.coalesce(F.sum(size).over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_local_size"),
     )
-    same = F.col("part") == F.col("of_part")
+    same = F.col("_part") == F.col("_of_part")
     if within:
-        same &= F.col(within).eqNullSafe(F.col("of_group"))
+        same &= F.col(within).eqNullSafe(F.col("_of_group"))
     return summed.join(before, same).select(
         *df.columns,
-        (F.col("local_row") + F.col("rows_before")).alias("row_start"),
-        (F.col("local_size") + F.col("total_before")).alias("size_start"),
+        (F.col("_local_row") + F.col("_rows_before")).alias("row_start"),
+        (F.col("_local_size") + F.col("_total_before")).alias("size_start"),
     )

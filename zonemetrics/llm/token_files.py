@@ -13,6 +13,7 @@ writes, and a lost task is simply run again.
 
 from __future__ import annotations
 
+import string
 import struct
 from collections.abc import Iterator
 
@@ -25,12 +26,12 @@ from tokenizers import Tokenizer
 
 from zonemetrics.llm.prefix_sums import with_starts
 
-#: Token ids after which a segment is closed.
+#: Token ids after which a segment is closed, at a document's end.
 SEGMENT_TOKENS = 1 << 21
 #: Bits of the bitmap between two entries of the rank directory.
 RANK_BITS = 512
 #: Words, and pieces of text, whose ids one Python worker keeps at a time.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 900_000
 REMEMBERED_PIECES = 300_000
 #: Texts split into pieces at a time.
 TEXTS_AT_ONCE = 200
@@ -137,7 +138,7 @@ class _WordEncoder(_Encoder):
 
     @staticmethod
     def _parts(piece: str) -> tuple[str, ...]:
-        word = piece.rstrip(".,;:!?")
+        word = piece.rstrip(string.punctuation)
         # lower-casing these two depends on what follows
         if word.isalpha() and "\u03a3" not in word and "\u0130" not in word:
             return (word.lower(), piece[len(word) :]) if len(word) < len(piece) else (word.lower(),)
@@ -158,7 +159,7 @@ def _encoder(definition: str, by_words: bool) -> _Encoder:
 SEGMENT_SCHEMA = "part int, number int, doc_ids array<long>, lengths array<long>, n_tokens long, data binary"
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_words: bool = False, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_words: bool = False, segment_tokens: int = SEGMENT_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode all texts in id order and write their segments as a Parquet table at ``path``.
 
     ``end_id`` follows every document; a null text is only that.  Null ids come
@@ -189,7 +190,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     ids.append(doc_id)
                     runs.append(np.concatenate([run, end]))
                     total += len(run) + 1
-                    if total >= SEGMENT_TOKENS:
+                    if total >= segment_tokens:
                         yield closed()
                         ids, runs, total, number = [], [], 0, number + 1
         if runs:
