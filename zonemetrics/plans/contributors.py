@@ -117,16 +117,20 @@ def sample_rows_per_zone(
 ) -> DataFrame:
     """A uniform sample without replacement of ``per_name`` intersecting pairs per country name.
 
-    Each pair gets a seeded uniform key; the sample is the ``per_name``
+    Each pair gets a uniform key from a seeded hash of its row, the name and its
+    number among equal rows, so a seed gives the same sample however the input
+    is partitioned; the sample is the ``per_name``
     smallest keys of its name.  To keep a very large country out of a single
     sorting task, pairs are first thinned by a per-name key threshold chosen
     to keep about three times the sample; a name that keeps too few (which is
     astronomically unlikely) is taken whole instead, so the result is exact.
     """
     pairs = named_intersects(spark, tables_dir).where(F.col("country_name").isNotNull())
-    keyed = pairs.select(
-        "country_name", "source_key", "feature_type", "feature_id", "version", F.rand(seed).alias("_u")
-    ).persist()
+    row = ["country_name", "source_key", "feature_type", "feature_id", "version"]
+    copies = pairs.groupBy(*row).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.select(*row, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    key = F.pmod(F.xxhash64(F.lit(seed), *row, "_copy"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    keyed = numbered.select(*row, key.alias("_u")).persist()
     sizes = keyed.groupBy("country_name").agg(F.count(F.lit(1)).alias("_n"))
     limits = sizes.select(
         "country_name", "_n", F.least(F.lit(1.0), F.lit(3.0 * per_name) / F.col("_n")).alias("_p")
