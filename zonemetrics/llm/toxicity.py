@@ -3,10 +3,10 @@
 Texts are compared in the terms that the labels show to go with toxic texts:
 words and word beginnings, so that an unseen ending doesn't hide a known stem.
 Examples lie in an inverted index whose postings come in blocks with their
-largest weight. A text's best possible cosine with each block follows from
-these, and blocks are searched from the best bound downwards until no other
-can hold a nearer example, so the neighbours found are exact. They vote with
-their cosine, and are returned as evidence.
+largest weight.  A text's best possible cosine with each block follows from
+these; after the most promising block only blocks that can still hold a nearer
+example are searched, so the neighbours found are exact.  They vote with their
+cosine, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ SAMPLE_DOCUMENTS = 5_000
 MOST_TERMS = 4_096
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 NEIGHBOURS = 15
-BLOCK_EXAMPLES = 64
+BLOCK_EXAMPLES = 512
 #: Number of a term that every text has once. One weak sign in a text then leaves it near the texts without any.
 EVERY_TEXT = 0
 #: Cosine's worth of the labels' overall rate in every vote.
@@ -37,6 +37,7 @@ PRIOR_WEIGHT = 0.5
 CHANCE_TERMS = 3
 #: Words whose terms one task keeps at a time.
 REMEMBERED_WORDS = 500_000
+REMEMBERED_SCORES = 50_000
 
 
 def word_terms(word: str) -> list[str]:
@@ -50,12 +51,18 @@ class _Terms(dict):
 
     def __init__(self, known: dict[str, int] | None):
         self.known = known
+        self.heads = {term[: STEM_LENGTHS[0]] for term in known or ()}
 
     def __missing__(self, word: str) -> Sequence[int | str]:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        terms = word_terms(word)
-        self[word] = found = tuple(terms if self.known is None else [self.known[t] for t in terms if t in self.known])
+        if self.known is None:
+            found = tuple(word_terms(word))
+        elif plain_word(word)[: STEM_LENGTHS[0]] in self.heads:
+            found = tuple([self.known[t] for t in word_terms(word) if t in self.known])
+        else:
+            found = ()
+        self[word] = found
         return found
 
     def of(self, text: str | None) -> Counter:
@@ -101,24 +108,28 @@ class ToxicityModel:
     def nearest(self, counts: Counter[int], most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places of the nearest examples and their cosines, largest first; equally near ones in the order of their places."""
         terms, weights = self.unit(counts)
-        found, cosines = np.empty(0, dtype=np.int64), np.empty(0)
         if not self.ids:
-            return found, cosines
+            return np.empty(0, dtype=np.int64), np.empty(0)
         bounds = weights @ self.largest[terms]
-        blocks = len(bounds)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(found) == most and bounds[block] < cosines[-1] - 1e-12:
-                break
-            sums = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                start, end = self.starts[term * blocks + block], self.starts[term * blocks + block + 1]
-                sums[self.places[start:end] - block * BLOCK_EXAMPLES] += weight * self.values[start:end]
-            own = np.flatnonzero(sums)
-            found, cosines = np.concatenate([found, own + block * BLOCK_EXAMPLES]), np.concatenate([cosines, sums[own]])
-            best = np.lexsort((found, -cosines))[:most]
-            found, cosines = found[best], cosines[best]
+        first = int(bounds.argmax())
+        found, cosines = self._best(terms, weights, first, first + 1, most)
+        others = np.flatnonzero(bounds >= (cosines[-1] - 1e-12 if len(found) == most else 0))
+        if len(others) > 1 or others[0] != first:  # one stretch of blocks holds all that can be nearer
+            low, high = min(first, others[0]), max(first, others[-1]) + 1
+            found, cosines = self._best(terms, weights, int(low), int(high), most)
         return found, cosines
 
+    def _best(self, terms: np.ndarray, weights: np.ndarray, low: int, high: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples in the blocks from ``low`` to before ``high``."""
+        blocks = self.largest.shape[1]
+        spans = [slice(*span) for span in zip(self.starts[terms * blocks + low].tolist(), self.starts[terms * blocks + high].tolist())]
+        places = np.concatenate([self.places[span] for span in spans]) - low * BLOCK_EXAMPLES
+        sums = np.bincount(places, np.concatenate([weight * self.values[span] for weight, span in zip(weights.tolist(), spans)]))
+        least = np.partition(sums, -most)[-most] if len(sums) > most else 0
+        own = np.flatnonzero(sums >= least)
+        best = own[np.lexsort((own, -sums[own]))[:most]]
+        return best + low * BLOCK_EXAMPLES, sums[best]
+
     def score(self, counts: Counter[int]) -> tuple[float, list[int]]:
         """Probability of label 1, and the ids of the three nearest examples."""
         found, cosines = self.nearest(counts)
@@ -245,10 +256,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str | Colum
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        known, plain = _Terms(model.terms), model.score(Counter())
+        known, scores = _Terms(model.terms), {}  # texts with the same few terms are common
         for batch in batches:
-            counts = [known.of(text) for text in batch.column("_text").to_pylist()]
-            found = [model.score(c) if c else plain for c in counts]
+            found = []
+            for text in batch.column("_text").to_pylist():
+                counts = known.of(text)
+                key = tuple(sorted(counts.items()))
+                if key not in scores:
+                    if len(scores) > REMEMBERED_SCORES:
+                        scores.clear()
+                    scores[key] = model.score(counts)
+                found.append(scores[key])
             kept = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*kept, pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))], names)
 
