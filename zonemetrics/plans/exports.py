@@ -253,13 +253,11 @@ def snapshot_new_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Window.partitionBy("feature_type", "feature_id").orderBy("snapshot").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    # An element is updated here when some smaller folder's greatest version of
-    # it is below its greatest version here, i.e. the least of those is below.
-    hist = per.withColumn("prev_least", F.min("v").over(w))
+    hist = per.withColumn("before", F.max("v").over(w))
     return hist.groupBy("snapshot").agg(
         F.count(F.lit(1)).alias("elements"),
-        F.count(F.when(F.col("prev_least").isNull(), 1)).alias("new_elements"),
-        F.count(F.when(F.col("prev_least") < F.col("v"), 1)).alias("updated_elements"),
+        F.count(F.when(F.col("before").isNull(), 1)).alias("new_elements"),
+        F.count(F.when(F.col("before") < F.col("v"), 1)).alias("updated_elements"),
     )
 
 
@@ -422,7 +420,9 @@ SELECT h.snapshot, count(*) AS elements,
        count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM per p WHERE p.feature_type = h.feature_type
                         AND p.feature_id = h.feature_id AND p.snapshot < h.snapshot)) AS new_elements,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM per p WHERE p.feature_type = h.feature_type
-                        AND p.feature_id = h.feature_id AND p.snapshot < h.snapshot AND p.v < h.v)) AS updated_elements
+                        AND p.feature_id = h.feature_id AND p.snapshot < h.snapshot)
+                        AND NOT EXISTS (SELECT 1 FROM per p WHERE p.feature_type = h.feature_type
+                        AND p.feature_id = h.feature_id AND p.snapshot < h.snapshot AND p.v >= h.v)) AS updated_elements
 FROM per h GROUP BY h.snapshot"""
 
 CELL_POINT_COUNTS_SQL = f"""

@@ -38,5 +38,6 @@ def rejected_files(spark: SparkSession, out: str) -> DataFrame:
 def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points of the ``delivered_files`` table, whatever each file's column order or extra columns."""
     folder = scratch_folder(spark, "deliveries")
-    load_deliveries(spark, table_path(tables_dir, "delivered_files"), f"{folder}/points", f"{folder}/checkpoint")
+    # a stream takes a table that is one file only by a pattern
+    load_deliveries(spark, table_path(tables_dir, "delivered_files") + "*", f"{folder}/points", f"{folder}/checkpoint")
     return delivered_points(spark, f"{folder}/points")
