@@ -5,7 +5,7 @@ import csv
 import pytest
 
 from zonemetrics.sinks.reports import write_single_csv
-from zonemetrics.sources.files import list_bucket, read_export_files, read_positional_files
+from zonemetrics.sources.files import arriving_rows, list_bucket, read_export_files, read_positional_files
 from zonemetrics.streaming.deliveries import delivered_points, load_deliveries, rejected_files
 
 
@@ -37,6 +37,15 @@ def test_columns_by_name(spark, bucket):
     assert (extra.feature_id, extra.lat, extra.lon, extra.user) == (None, "3", "4", 'a "b"\nc')
 
 
+def test_arriving_rows_go_by_name_too(spark, bucket, tmp_path):
+    root, paths = bucket
+    stream = arriving_rows(spark, str(root), files_per_trigger=2).writeStream.format("parquet")
+    stream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start(str(tmp_path / "rows")).awaitTermination()
+    expected = read_export_files(spark, paths, str(root))
+    found = spark.read.parquet(str(tmp_path / "rows")).select(*expected.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_missing_coordinates_are_an_error(spark, tmp_path):
     path = _write(tmp_path / "no_lon.csv", ["lat", "user"], [1, "u"])
     with pytest.raises(Exception, match="has no column lon"):

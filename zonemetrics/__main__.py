@@ -2,6 +2,8 @@
 
     python -m zonemetrics monthly-report TABLES_DIR OUT_DIR [--publish URI]
     python -m zonemetrics zone-totals TABLES_DIR OUT_FILE [--publish URI]
+    python -m zonemetrics feature-counts TABLES_DIR OUT_FILE
+    python -m zonemetrics snapshot-reports TABLES_DIR OUT_DIR
     python -m zonemetrics monthly-report-files BUCKET_ROOT ZONES_PARQUET OUT_DIR [--publish URI]
     python -m zonemetrics refresh BUCKET_ROOT ZONES_PARQUET OUT_DIR CHECKPOINT_DIR
 
@@ -37,6 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     z.add_argument("tables_dir")
     z.add_argument("out_file")
     z.add_argument("--publish", help="metrics location; an existing report there is kept")
+    c = sub.add_parser("feature-counts", help="features per record of the reporting layer")
+    c.add_argument("tables_dir")
+    c.add_argument("out_file")
+    s = sub.add_parser("snapshot-reports", help="monthly country report of every snapshot, one file each")
+    s.add_argument("tables_dir")
+    s.add_argument("out_dir")
     f = sub.add_parser("monthly-report-files", help="monthly report read straight from the export bucket")
     f.add_argument("bucket_root")
     f.add_argument("zones")
@@ -60,6 +68,12 @@ def main(argv: list[str] | None = None) -> None:
         handler = arrivals.refresh_reports_handler(spark, args.bucket_root, args.out_dir, index, zones)
         arrivals.run(spark, args.bucket_root, args.checkpoint, handler, args.files_per_trigger)
         print(f"{args.out_dir.rstrip('/')}/reports")
+    elif args.job == "feature-counts":
+        sink.write_feature_counts(reports.zone_feature_counts(spark, args.tables_dir), args.out_file)
+        print(args.out_file)
+    elif args.job == "snapshot-reports":
+        found = reports.monthly_zone_metrics_all_snapshots(spark, args.tables_dir)
+        print(*sink.write_snapshot_reports(found, args.out_dir), sep="\n")
     elif args.job in ("monthly-report", "monthly-report-files"):
         if args.job == "monthly-report":
             snapshot = S.latest_snapshot_name(tables.export_objects(spark, args.tables_dir))
