@@ -7,7 +7,7 @@ instead of their square.  Lines are hashed, and only hashes are joined.
 
 A pair is aligned by patience diff: lines that occur once in both documents are
 matched in their longest common order, and matches grow over equal neighbours.
-An aligned block is deleted from the later document if it has enough words.
+An aligned block is deleted from the later document, however short it is.
 The earliest document with a line never loses it.
 """
 
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from zonemetrics.session import written
 
-#: Words that an aligned block must have to be deleted. Shorter repeats, such as a greeting, are ordinary language.
-BLOCK_WORDS = 20
+#: Words that an aligned block must have to be deleted: one, as a line that many documents hold is a repeat however short it is.
+BLOCK_WORDS = 1
 
 
 def aligned_lines(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[int, int]]:
