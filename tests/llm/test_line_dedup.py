@@ -4,23 +4,42 @@ import random
 
 from odd_rows import no_documents, odd_documents
 
-from zonemetrics.llm.line_dedup import aligned_lines, without_repeated_lines
+from zonemetrics.llm.line_dedup import without_repeated_lines
 
 
-def test_alignment_is_ordered_and_finds_moved_blocks():
-    assert aligned_lines([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
-    assert aligned_lines([1, 2, 3], [3, 1, 2]) == [(0, 1), (1, 2)]
-    assert aligned_lines([5, 5, 1, 5], [5, 1, 5, 5]) == [(1, 0), (2, 1), (3, 2)]
-    assert aligned_lines([], [1]) == [] and aligned_lines([7, 7], [7, 7]) == []
+def _without_common_stretches(docs, least):
+    """Each document's lines outside all stretches of ``least`` words that an earlier document has too."""
+    kept = {}
+    for n, lines in enumerate(docs):
+        gone = set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                stretch = lines[start:end]
+                if len(" ".join(stretch).split()) >= least and any(stretch == other[i : i + len(stretch)] for other in docs[:n] for i in range(len(other))):
+                    gone.update(range(start, end))
+        kept[n] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    return kept
 
 
-def test_alignments_of_random_lines():
+def _deleted_from(spark, docs, least):
+    rows = spark.createDataFrame([(n, "\n".join(lines)) for n, lines in enumerate(docs)], "doc_id long, text string")
+    return {r.doc_id: r.text for r in without_repeated_lines(rows, block_words=least).collect()}
+
+
+def test_every_common_stretch_of_random_documents(spark):
+    """Made-up documents of few different lines, which they share in any order and number."""
     rng = random.Random(9)
-    for _ in range(300):
-        a, b = ([rng.randrange(12) for _ in range(rng.randrange(15))] for _ in range(2))
-        pairs = aligned_lines(a, b)
-        assert all(a[i] == b[j] for i, j in pairs)
-        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+    lines = [" ".join([f"w{i}"] * rng.randrange(1, 6)) for i in range(14)]
+    docs = [[rng.choice(lines) for _ in range(rng.randrange(1, 15))] for _ in range(40)]
+    for least in (1, 7, 12):
+        assert _deleted_from(spark, docs, least) == _without_common_stretches(docs, least)
+
+
+def test_passages_that_are_repeated_or_swapped(spark):
+    one, two = "the first shared passage", "another passage that is shared"
+    docs = [[one, "a", one, two], ["b", one], [two, "c", one], [one, one, "d"]]
+    for least in (1, 4):
+        assert _deleted_from(spark, docs, least) == {0: "\n".join(docs[0]), 1: "b", 2: "c", 3: "d"}
 
 
 def test_shared_passages(spark):

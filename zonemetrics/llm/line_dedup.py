@@ -1,21 +1,20 @@
-"""Passages that documents share, deleted from the later one by aligning the two line by line.
+"""Passages that documents share, deleted from every document but the earliest.
 
-A line that occurs in several documents belongs to the earliest of them.  Every
-later document is aligned with the owners of its lines, not with each document
-that has them too, so a line in a million documents makes a million pairs
-instead of their square.  Lines are hashed, and only hashes are joined.
+A passage is a stretch of lines that stands in two documents, wherever it does
+and however often.  Documents aren't compared in pairs.  Instead, the shortest
+runs of lines that have enough words are hashed, forwards and backwards from
+each line: every common stretch is covered by such runs inside it.  A run
+belongs to the earliest document that has it, and its lines are deleted from all
+others.  Work grows with the number of lines, whatever documents share.
 
-A pair is aligned by patience diff: lines that occur once in both documents are
-matched in their longest common order, and matches grow over equal neighbours.
-An aligned block is deleted from the later document, however short it is.
 The earliest document with a line never loses it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -24,67 +23,33 @@ from pyspark.sql import functions as F
 
 from zonemetrics.session import written
 
-#: Words that an aligned block must have to be deleted: one, as a line that many documents hold is a repeat however short it is.
+#: Words that a common passage must have to be deleted: one, as a line that many documents hold is a repeat however short it is.
 BLOCK_WORDS = 1
 
 
-def aligned_lines(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[int, int]]:
-    """Pairs of places of equal lines, in order in both, by patience diff."""
-    counts = Counter(earlier), Counter(later)
-    place = {line: i for i, line in enumerate(earlier) if counts[0][line] == 1}
-    anchors = [(place[line], j) for j, line in enumerate(later) if counts[1][line] == 1 and line in place]
-    tops: list[int] = []
-    piles: list[int] = []
-    below: list[int | None] = []
-    for n, (i, _) in enumerate(anchors):  # longest run of rising places
-        pile = bisect_left(tops, i)
-        below.append(piles[pile - 1] if pile else None)
-        tops[pile : pile + 1], piles[pile : pile + 1] = [i], [n]
-    chain, n = [], piles[-1] if piles else None
-    while n is not None:
-        chain.append(anchors[n])
-        n = below[n]
-    found: list[tuple[int, int]] = []
-    ends = [*chain[::-1][1:], (len(earlier), len(later))]
-    for (i, j), (stop_i, stop_j) in zip(chain[::-1], ends):
-        low_i, low_j = found[-1] if found else (-1, -1)
-        back = 1
-        while i - back > low_i and j - back > low_j and earlier[i - back] == later[j - back]:
-            back += 1
-        found += [(i - k, j - k) for k in range(back - 1, 0, -1)]
-        while i < stop_i and j < stop_j and earlier[i] == later[j]:
-            found.append((i, j))
-            i, j = i + 1, j + 1
-    return found
-
-
-def _long_blocks(pairs: Sequence[tuple[int, int]], words: Sequence[int], least: int) -> list[int]:
-    """The later document's lines in aligned blocks of at least ``least`` words."""
-    lines, block = [], []
-    for n, (i, j) in enumerate(pairs):
-        if block and (i, j) != (pairs[n - 1][0] + 1, pairs[n - 1][1] + 1):
-            lines += block if sum(words[k] for k in block) >= least else []
-            block = []
-        block.append(j)
-    return lines + (block if sum(words[k] for k in block) >= least else [])
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every document's line hashes and word counts in order; blank lines are left out."""
+def shortest_runs(words: Sequence[int], least: int) -> list[tuple[int, int]]:
+    """First line and line after the last of the shortest runs with ``least`` words, from each line forwards and backwards."""
+    sums, least = [0, *accumulate(words)], max(least, 1)
+    forwards = {(i, bisect_left(sums, done + least)) for i, done in enumerate(sums)}
+    backwards = {(bisect_right(sums, done - least) - 1, i) for i, done in enumerate(sums)}
+    return sorted((start, end) for start, end in forwards | backwards if start >= 0 and end < len(sums))
+
+
+def _runs(docs: DataFrame, least: int) -> DataFrame:
+    """Every document's runs of lines: their hash and the lines' places; blank lines are left out."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, words, places = [], [], []
-            for text in batch.column("text").to_pylist():
-                rows = [(i, line.split()) for i, line in enumerate((text or "").split("\n"))]
-                rows = [(i, found) for i, found in rows if found]
-                lines.append([xxhash.xxh64_intdigest(" ".join(found)) - (1 << 63) for _, found in rows])
-                words.append([len(found) for _, found in rows])
-                places.append([i for i, _ in rows])
-            kinds = pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *[pa.array(c, k) for c, k in zip((lines, words, places), kinds)]], ["doc_id", "row_key", "lines", "words", "places"])
+            found = []
+            for doc_id, row_key, text in zip(*[c.to_pylist() for c in batch.columns]):
+                rows = [(i, words) for i, line in enumerate((text or "").split("\n")) if (words := line.split())]
+                places, lines = [i for i, _ in rows], [" ".join(words) for _, words in rows]
+                for start, end in shortest_runs([len(words) for _, words in rows], least):
+                    found.append((doc_id, row_key, xxhash.xxh64_intdigest("\n".join(lines[start:end])) - (1 << 63), places[start:end]))
+            kinds = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found) if found else [()] * 4, kinds)], ["doc_id", "row_key", "run", "lines"])
 
-    return docs.mapInArrow(split, "doc_id long, row_key long, lines array<long>, words array<int>, places array<int>")
+    return docs.mapInArrow(split, "doc_id long, row_key long, run long, lines array<int>")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -95,26 +60,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     space within and around lines doesn't count.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("row_key"), F.col(text_col).alias("text"))
-    lines = written(_lines(rows).where("size(lines) > 0").withColumn("doc", F.struct("doc_id", "row_key")), "lines")
-    held = lines.select("doc", F.explode(F.array_distinct("lines")).alias("line"))
-    owners = held.groupBy("line").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner != last").select("line", "owner")
-    pairs = written(held.join(owners, "line").where("doc != owner").select("doc", "owner").distinct(), "pairs")
-    once = lines.dropDuplicates(["doc_id", "row_key"])
-    earlier = once.select(F.col("doc").alias("owner"), F.col("lines").alias("earlier"))
-    beside = pairs.join(once.select("doc", "lines", "words", "places"), "doc").join(earlier, "owner")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                pairs = aligned_lines(row["earlier"], row["lines"])
-                found += [(row["doc_id"], row["row_key"], row["places"][j], row["copy_of"]) for j in _long_blocks(pairs, row["words"], block_words)]
-            kinds = pa.int64(), pa.int64(), pa.int32(), pa.int64()
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found) if found else [()] * 4, kinds)], ["doc_id", "row_key", "line", "copy_of"])
-
-    flat = beside.select("doc.doc_id", "doc.row_key", F.col("owner.doc_id").alias("copy_of"), "lines", "words", "places", "earlier")
-    aligned = flat.mapInArrow(align, "doc_id long, row_key long, line int, copy_of long")
-    return aligned.groupBy("doc_id", "row_key", "line").agg(F.min("copy_of").alias("copy_of"))
+    runs = written(_runs(rows, block_words).select(F.struct("doc_id", "row_key").alias("doc"), "run", "lines"), "runs")
+    owners = runs.groupBy("run").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner != last").select("run", "owner")
+    copies = runs.join(owners, "run").where("doc != owner")
+    lines = copies.select("doc.doc_id", "doc.row_key", F.explode("lines").alias("line"), F.col("owner.doc_id").alias("copy_of"))
+    return lines.groupBy("doc_id", "row_key", "line").agg(F.min("copy_of").alias("copy_of"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
