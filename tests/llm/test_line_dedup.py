@@ -42,6 +42,12 @@ def test_passages_that_are_repeated_or_swapped(spark):
         assert _deleted_from(spark, docs, least) == {0: "\n".join(docs[0]), 1: "b", 2: "c", 3: "d"}
 
 
+def test_passage_whose_lines_earlier_documents_hold_separately(spark):
+    one, two = "six words of the first line", "six words of the second line"
+    docs = [[one, "a"], ["b", two], [one, two, "c"], ["d", one, two]]
+    assert _deleted_from(spark, docs, 10) == {0: f"{one}\na", 1: f"b\n{two}", 2: f"{one}\n{two}\nc", 3: "d"}
+
+
 def test_shared_passages(spark):
     """Made-up documents of unlike lines; one passage is in all of them, another in some."""
     rng = random.Random(3)
