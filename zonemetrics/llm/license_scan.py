@@ -4,7 +4,12 @@ Notices and texts are winnowed: of every few neighbouring word runs the one with
 the smallest hash is a fingerprint, so any long enough common stretch shares
 one.  An inverted index of the notices' fingerprints picks candidates, and a
 sequence alignment in a narrow band around the shared fingerprint finds the
-words that match.
+words that match.  Short notices may share no such stretch and are looked up by
+single words instead.
+
+Notices of different licences can differ in one word, so the words that name a
+licence or its version must all match, and no other licence's name may stand
+between them.
 """
 
 from __future__ import annotations
@@ -13,19 +18,25 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.llm.license_notices import NOTICES
+from zonemetrics.llm.license_notices import NAME_WORDS, NOTICES
 from zonemetrics.llm.words import HashTable, window_hashes, word_hashes
 
 #: Words in a fingerprint, and neighbouring runs of which one is taken: common stretches of four words are found.
 RUN_WORDS, NEIGHBOURING_RUNS = 3, 2
 #: Least share of a notice's words that must match.
 LEAST_COVERAGE = 0.8
+#: Notices of up to so many words can match without a common stretch of four words.
+SHORT_NOTICE = 15
+#: Words with a digit, such as versions; addresses aren't among them.
+VERSION = re.compile(r"[\w-]*\d[\w.-]*")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -72,16 +83,28 @@ def banded_alignment(notice: Sequence[int], text: Sequence[int], offset: int, ba
 
 
 class NoticeIndex:
-    """Notices by the fingerprints in them."""
+    """Notices by the fingerprints in them, and short ones by words that a match can't lack."""
 
     def __init__(self, notices: Sequence[tuple[str, str]]):
-        self.notices = [(license_id, word_hashes(text, plain=True)) for license_id, text in notices]
+        names = set(word_hashes(NAME_WORDS, plain=True).tolist())
+        self.notices: list[tuple[str, list[int], set[int]]] = []
         found: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for n, (_, hashes) in enumerate(self.notices):
-            runs = window_hashes(hashes, RUN_WORDS)
-            for place in winnowed(runs).tolist():
-                found[int(runs[place])].append((n, place))
-        self.fingerprints = HashTable(dict(found))
+        single: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for n, (license_id, text) in enumerate(notices):
+            hashes, words = word_hashes(text, plain=True), [word.strip(punctuation) for word in WORD.findall(text)]
+            notice = hashes.tolist()
+            telling = names | {word for word, written in zip(notice, words) if VERSION.fullmatch(written)}
+            self.notices.append((license_id, notice, telling))
+            if len(notice) > SHORT_NOTICE:
+                runs = window_hashes(hashes, RUN_WORDS)
+                for place in winnowed(runs).tolist():
+                    found[int(runs[place])].append((n, place))
+                continue
+            longest = sorted(range(len(notice)), key=lambda place: -len(words[place]))
+            needed = [place for place in longest if notice[place] in telling][:1]
+            for place in needed or longest[: len(notice) - ceil(LEAST_COVERAGE * len(notice)) + 1]:
+                single[notice[place]].append((n, place))
+        self.fingerprints, self.words = HashTable(dict(found)), HashTable(dict(single))
 
     def matches(self, text: str | None) -> list[Match]:
         """Matches in a text that don't overlap, the longest first where they would."""
@@ -91,17 +114,22 @@ class NoticeIndex:
         offsets: dict[int, set[int]] = defaultdict(set)
         for k, (n, start) in self.fingerprints.hits(runs[places]):
             offsets[n].add(int(places[k]) - start)
+        for place, (n, start) in self.words.hits(hashes):
+            offsets[n].add(place - start)
         found = set()
         for n, expected in offsets.items():
-            license_id, notice = self.notices[n]
-            band, reached = max(2, len(notice) // 10), None
+            license_id, notice, telling = self.notices[n]
+            names = [word for word in notice if word in telling]
+            band, reached = max(3, len(notice) // 10), None
             for offset in sorted(expected):
                 if reached is not None and offset <= reached:
                     continue
                 low = max(0, offset - band)
                 near = hashes[low : offset + len(notice) + band].tolist()
-                matched, start, end = banded_alignment(notice.tolist(), near, offset - low, band)
-                if matched >= LEAST_COVERAGE * len(notice):
+                if sum(map(set(near).__contains__, notice)) < LEAST_COVERAGE * len(notice):
+                    continue
+                matched, start, end = banded_alignment(notice, near, offset - low, band)
+                if matched >= LEAST_COVERAGE * len(notice) and [word for word in near[start:end] if word in telling] == names:
                     found.add((matched, matched / len(notice), license_id, low + start, low + end))
                     reached = offset + band
         kept: list[Match] = []
