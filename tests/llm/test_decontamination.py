@@ -36,16 +36,17 @@ def test_documents_with_items(spark):
     """Made-up items, put whole or changed into made-up texts."""
     rng = random.Random(8)
     items = [(i, [f"w{rng.randrange(300)}" for _ in range(rng.randrange(8, 50))]) for i in range(12)]
+    items.append((92, ["w1"]))
     docs = []
     for doc_id in range(150):
         text = [f"w{rng.randrange(300)}" for _ in range(rng.randrange(60))]
         if doc_id % 3:
             place = rng.randrange(len(text) + 1)
-            text[place:place] = _changed(rng, rng.choice(items)[1], rng.randrange(10))
+            text[place:place] = _changed(rng, rng.choice(items[:12])[1], rng.randrange(10))
         docs.append((doc_id, text))
     expected = {(d, i): n for d, text in docs for i, item in items if (n := _least_distance(item, text)) <= len(item) * 20 // 100}
     documents = spark.createDataFrame([(d, ", ".join(t).upper(), "x") for d, t in docs], "doc_id long, text string, item_id string")
-    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items] + [(90, None), (91, ""), (92, "w1")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items] + [(90, None), (91, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.distance for r in benchmark_overlaps(documents, benchmark).collect()}
     assert found == expected and len(found) > 40
     kept = without_benchmark(documents, benchmark)
@@ -53,6 +54,13 @@ def test_documents_with_items(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
 
 
+def test_short_items_match_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "So, who wrote the first novel? Nobody knows."), (2, "Who wrote the second novel?"), (3, "who wrote")], "doc_id long, text string")
+    item = spark.createDataFrame([(7, "Who wrote the first novel?")], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_overlaps(docs, item).collect()] == [(1, 7, 0, 5, 6)]
+    assert {r.doc_id for r in without_benchmark(docs, item).collect()} == {2, 3}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     item = spark.createDataFrame([(1, " ".join(["long"] * 40))], "item_id long, text string")

@@ -20,7 +20,7 @@ from zonemetrics.llm.words import HashTable, window_hashes, word_hashes
 
 #: Words in a hundred that may differ from the item.
 ERROR_PERCENT = 20
-#: Shorter items can't be told from ordinary phrases and match nothing.
+#: Shorter items with a changed word can't be told from ordinary phrases, so they match word for word only.
 LEAST_WORDS = 8
 #: Items that are looked for in one pass over the documents.
 ITEMS_AT_ONCE = 50_000
@@ -54,9 +54,9 @@ class ItemIndex:
         pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             hashes = word_hashes(text, plain=True)
-            if len(hashes) < LEAST_WORDS:
+            if not len(hashes):
                 continue
-            errors = len(hashes) * error_percent // 100
+            errors = len(hashes) * error_percent // 100 if len(hashes) >= LEAST_WORDS else 0
             cuts = np.linspace(0, len(hashes), errors + 2).astype(int).tolist()
             for start, end in zip(cuts, cuts[1:]):
                 pieces[end - start][int(window_hashes(hashes[start:end], end - start)[0])].append((len(self.items), start))
@@ -75,7 +75,7 @@ class ItemIndex:
             best, reached = (errors + 1, 0), -1
             for start in sorted(expected):
                 low, high = max(0, start - errors, reached - len(pattern) - errors), start + len(pattern) + errors
-                if high > reached:
+                if best[0] and high > reached:
                     distance, end = best_match(pattern, hashes[low:high].tolist())
                     best, reached = min(best, (distance, low + end)), high
             if best[0] <= errors:
