@@ -22,14 +22,21 @@ def test_unseen_words_back_off_to_shorter_ngrams():
 
 
 def test_odd_texts(spark):
-    model = LanguageModel.learned([("en", "hello", 3), ("de", "hallo", 3)])
+    model = LanguageModel.learned([("en", "hello", 3), ("de", "hallo", 3)], {"de": 2, "en": 5})
     rows = [(1, None), (2, ""), (3, "12 !?"), (4, "Hello!"), (5, "HALLO 5"), (6, "жж")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.lang_pred, round(r.score, 2)) for r in predict_language(docs, model, ["doc_id"]).collect()}
-    assert [found[i][0] for i in range(1, 7)] == ["und", "und", "und", "en", "de", "und"]
+    assert [found[i][0] for i in range(1, 7)] == ["und", "und", "und", "en", "de", "en"]
+    assert found[6][1] == 0.5  # nothing speaks for either language
     assert all(0 <= score <= 1 for _, score in found.values())
 
 
+def test_commonest_language_is_that_of_most_documents(spark):
+    rows = [("a", "one two three four five six")] + [("b", "seven")] * 3
+    model = learn_languages(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string"))
+    assert model.commonest == "b"
+
+
 def test_nothing_learned_and_empty_table(spark):
     empty = learn_languages(no_documents(spark))
     docs = odd_documents(spark)

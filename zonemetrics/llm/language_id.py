@@ -39,16 +39,20 @@ def _ngrams(word: str, length: int) -> Iterator[str]:
 
 @dataclass
 class LanguageModel:
-    """``logs`` has a log frequency for each of the ``languages``; ``words`` and ``ngrams`` tell the rows."""
+    """``logs`` has a log frequency for each of the ``languages``; ``words`` and ``ngrams`` tell the rows.
+
+    ``commonest`` is the language of texts in which no letter is known.
+    """
 
     languages: list[str]
     words: dict[str, int]
     ngrams: dict[str, int]
     logs: np.ndarray
+    commonest: str
 
     @classmethod
-    def learned(cls, counts: Iterable[tuple[str, str, int]]) -> LanguageModel:
-        """From ``language, word, count`` rows."""
+    def learned(cls, counts: Iterable[tuple[str, str, int]], documents: dict[str, int] | None = None) -> LanguageModel:
+        """From ``language, word, count`` rows, and the number of documents in each language."""
         counts = list(counts)
         languages = sorted({language for language, _, _ in counts})
         place = {language: i for i, language in enumerate(languages)}
@@ -61,7 +65,9 @@ class LanguageModel:
         logs = [_log_frequencies(np.array([*group.values()])) for group in groups if group]
         rows = iter(range(sum(map(len, groups))))
         words, *ngrams = [{key: next(rows) for key in group} for group in groups]
-        return cls(languages, words, {gram: row for group in ngrams for gram, row in group.items()}, np.concatenate(logs) if logs else np.empty((0, 0), np.float32))
+        ngram_rows = {gram: row for group in ngrams for gram, row in group.items()}
+        commonest = max(languages, key=lambda language: (documents or {}).get(language, 0), default=UNKNOWN)
+        return cls(languages, words, ngram_rows, np.concatenate(logs) if logs else np.empty((0, 0), np.float32), commonest)
 
     def evidence(self, word: str) -> list[int]:
         """Rows that speak for a word: its own, or those of the longest n-grams in it that are known."""
@@ -121,7 +127,9 @@ def learn_languages(examples: DataFrame, text_col: str = "text", lang_col: str =
     a hash of their ids; all of a language that has fewer.
     """
     labelled = examples.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))  # one row per language
+    counted = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
+    documents = {row.lang: row.documents for row in counted.collect()}  # one row per language
+    sizes = examples.sparkSession.createDataFrame([*documents.items()], counted.schema)
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("documents") < (SAMPLE_DOCUMENTS << 20)
     sample = labelled.join(F.broadcast(sizes), "lang").where(draw)
 
@@ -136,16 +144,18 @@ def learn_languages(examples: DataFrame, text_col: str = "text", lang_col: str =
         yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(words, pa.string()), pa.array(totals.values(), pa.int64())], ["lang", "word", "n"])
 
     counts = sample.select("lang", "text").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return LanguageModel.learned(tuple(row) for row in counts.toLocalIterator())
+    return LanguageModel.learned((tuple(row) for row in counts.toLocalIterator()), documents)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str | Column], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns of every row with ``lang_pred`` and ``score`` (0 to 1).
 
     ``score`` is the language's share among the model's languages after the
-    evidence of at most ten words, so short texts score lower.  Null texts and
-    texts without a letter are ``und`` with score 0, as are all texts if the
-    model has learned nothing.
+    evidence of at most ten words, so short texts score lower.  A text with no
+    known letter, as in a script that no learned language uses, gets the
+    commonest language with an equal share for all.  Null texts and texts
+    without a letter are ``und`` with score 0, as are all texts if the model has
+    learned nothing.
     """
     learned = docs.sparkSession.sparkContext.broadcast(model)
     columns = [*docs.select(*keep).dtypes, ("lang_pred", "string"), ("score", "double")]
@@ -154,17 +164,18 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str | Col
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, scores = learned.value.languages, _WordScores(learned.value)
 
-        def language(summed: np.ndarray) -> tuple[str, float]:
+        def language(text: str | None, summed: np.ndarray) -> tuple[str, float]:
             words = summed[-1]
             if not words:
-                return UNKNOWN, 0.0
+                return (learned.value.commonest, 1 / len(languages)) if languages and any(map(str.isalpha, text or "")) else (UNKNOWN, 0.0)
             evidence = summed[:-1] / words * min(words, 10)
             shares = np.exp(evidence - evidence.max())
             return languages[int(shares.argmax())], float(shares.max() / shares.sum())
 
         for batch in batches:
             texts = batch.column("_text").to_pylist()
-            found = [language(summed) for start in range(0, len(texts), TEXTS_AT_ONCE) for summed in scores.of(texts[start : start + TEXTS_AT_ONCE])]
+            parts = (texts[start : start + TEXTS_AT_ONCE] for start in range(0, len(texts), TEXTS_AT_ONCE))
+            found = [language(text, summed) for part in parts for text, summed in zip(part, scores.of(part))]
             kept = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*kept, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names)
 
