@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemetrics.llm.byte_pairs import decode_ids, encode_texts
+from zonemetrics.llm.centroid_clusters import cluster_vectors
 from zonemetrics.llm.decontamination import benchmark_overlaps
 from zonemetrics.llm.exact_dedup import exact_duplicates
+from zonemetrics.llm.fill_in_middle import fill_in_middle, restored_text
 from zonemetrics.llm.jaccard_join import jaccard_components
 from zonemetrics.llm.language_id import learn_languages, predict_language
 from zonemetrics.llm.license_scan import license_spans
@@ -24,6 +27,8 @@ SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 TOXIC_SCORE = 0.7
+#: Divides a text into the pieces that byte pairs are merged in.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +97,26 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_token_files(_documents(spark, tables_dir), path, tokenizer, end_id=1, by_words=True)
     tokens = read_token_files(spark, path)
     return tokens.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster of 40, its squared distance to the centroid, and the centroid's checksum."""
+    assigned, centroids = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    centroids = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total_inertia").alias("inertia"), digest.alias("centroid_sha256"))
+    return assigned.join(F.broadcast(centroids), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and checksum of every document in fill-in-the-middle order, and of the text restored from it."""
+    found = fill_in_middle(_documents(spark, tables_dir))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def byte_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-pair ids, and the checksum of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(_documents(spark, tables_dir), ranks, PIECES), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
