@@ -3,9 +3,9 @@
 Merging the best-ranked pair again and again takes time that grows faster than
 a piece's length.  The same ids follow from a search: a run of tokens is what
 merging gives if that holds for every two neighbours in it.  An Aho-Corasick
-automaton lists the tokens that begin at each place; the longest that goes with
-its left neighbour is taken, and where none leads on, the last one is taken
-back.  Whether two tokens go together is found once by merging and remembered.
+automaton finds the longest token at each place; it, or the longest of its beginnings
+that goes with the token before, is taken, and where none leads on, the last one
+is taken back.  Whether two tokens go together is found once by merging and remembered.
 
 The automaton works on strings, so each byte stands as the Latin-1 character of
 the same number.
@@ -14,6 +14,7 @@ the same number.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from typing import Any
 
@@ -24,8 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pieces and pairs of tokens that one Python worker remembers at a time.
-REMEMBERED_PIECES = 400_000
+#: Pieces, twice, and pairs of tokens that one Python worker remembers at a time.
+REMEMBERED_PIECES = 250_000
 REMEMBERED_PAIRS = 600_000
 #: Longer pieces are rare and not remembered.
 LONGEST_REMEMBERED = 64
@@ -49,13 +50,16 @@ class BytePairs:
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
+        usable = {token: rank for token, rank in ranks.items() if len(token) == 1 or self._merged(token) == [token]}  # merging never gives the others
+        self.lengths = {rank: len(token) for token, rank in usable.items()}
+        self.shorter = {rank: next((usable[token[:end]] for end in range(len(token) - 1, 0, -1) if token[:end] in usable), None) for token, rank in usable.items()}
         self.automaton = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            if len(token) == 1 or self._merged(token) == [token]:  # merging never gives the others
-                self.automaton.add_word(token, (len(token), rank))
+        for token, rank in usable.items():
+            self.automaton.add_word(token, rank)
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _merged(self, data: str) -> list[str]:
         """Tokens left when the best-ranked pair, the first of equal ones, is merged until none has a rank."""
@@ -71,42 +75,42 @@ class BytePairs:
 
     def _go_together(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two again."""
-        known = self.pairs.get((left, right))
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) >= REMEMBERED_PAIRS:
                 self.pairs.clear()
             tokens = [self.tokens[left], self.tokens[right]]
-            known = self.pairs[left, right] = self._merged("".join(tokens)) == tokens
+            known = self.pairs[pair] = self._merged("".join(tokens)) == tokens
         return known
 
     def encode_piece(self, data: str) -> list[int]:
         """Ids of one piece, whose bytes are given as Latin-1 characters."""
         if data in self.ranks:
             return [self.ranks[data]]
-        starting: list[list[tuple[int, int]]] = [[] for _ in data]
+        lengths, longest = self.lengths, [0] * len(data)
         for last, token in self.automaton.iter(data):
-            starting[last + 1 - token[0]].append(token)  # shorter ones come first
-        found: list[tuple[int, int]] = []
-        at, closed = 0, set()
+            longest[last + 1 - lengths[token]] = token  # of those beginning at one place, longer ones come later
+        found: list[int] = []
+        at, closed = 0, bytearray(len(data) + 1)
         while at < len(data):
-            options = starting[at]
-            while options:
-                length, token = options[-1]
-                if at + length not in closed and (not found or self._go_together(found[-1][1], token)):
-                    found.append(options[-1])
-                    at += length
-                    break
-                options.pop()
-            else:  # no token leads on from here
-                closed.add(at)
-                at -= found.pop()[0]
-        return [token for _, token in found]
+            token = longest[at]
+            while token is not None and (closed[at + lengths[token]] or (found and not self._go_together(found[-1], token))):
+                token = self.shorter[token]
+            if token is None:  # nothing leads on from here
+                closed[at] = True
+                at -= lengths[found.pop()]
+            else:
+                found.append(token)
+                at += lengths[token]
+        return found
 
     def _piece(self, piece: str) -> bytes:
-        ids = np.array(self.encode_piece(piece.encode().decode("latin-1")), dtype=np.int32).tobytes()
+        """A piece's ids as bytes.  Of the remembered ones, those not met again for long are forgotten."""
+        ids = self.older.get(piece) or array("i", self.encode_piece(piece.encode().decode("latin-1"))).tobytes()
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self.pieces) >= REMEMBERED_PIECES:
-                self.pieces.clear()
+                self.older, self.pieces = self.pieces, {}
             self.pieces[piece] = ids
         return ids
 
