@@ -6,7 +6,9 @@ something in common.  The join therefore works in blocks:
 
 1. Documents with equal shingle sets become one *text* (a node of the link graph).
 2. A text is entered under its rarest shingles, as many as guarantee that two
-   linked texts meet under at least one of them.  All texts under a shingle are a block.
+   linked texts meet under at least one of them.  A shingle is as rare as the rarest of
+   its words: their number grows slowly with the corpus, that of shingles with
+   every text.  All texts under a shingle are a block.
 3. Each block names its most central texts as pivots: those with the fewest
    shingles rarer than the block's.  Every other text is measured against them,
    which links copies to their original as a star instead of as all pairs.
@@ -25,15 +27,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.llm.words import shingle_set
+from zonemetrics.llm.words import shingle_set, shingles_of, window_hashes, word_hashes
 from zonemetrics.operators.graph import star_roots
 from zonemetrics.session import written
 
-#: Slots (as a power of two) of the table of shingle frequencies by which rarity is judged.
+#: Slots (as a power of two) of the table of word frequencies by which rarity is judged.
 RARITY_BITS = 22
 #: Slots of that table sent as one row; a task counts a slot up to 255 times.
 SLICE = 1 << 16
@@ -48,7 +51,7 @@ def _text_key(shingles: np.ndarray) -> bytes:
 
 
 def _summaries(docs: DataFrame, length: int) -> DataFrame:
-    """One row per document (``row_key, text_key, n_shingles``) and, with null keys, slices of shingle frequencies."""
+    """One row per document (``row_key, text_key, n_shingles``) and, with null keys, slices of word frequencies."""
     slots = 1 << RARITY_BITS
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,8 +59,9 @@ def _summaries(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             keys, sizes = [], []
             for text in batch.column("text").to_pylist():
-                shingles = shingle_set(text, length)
-                np.add.at(counts, shingles >> np.uint64(64 - RARITY_BITS), 1)
+                words = word_hashes(text)
+                shingles = shingles_of(words, length)
+                np.add.at(counts, words >> np.uint64(64 - RARITY_BITS), 1)
                 keys.append(_text_key(shingles))
                 sizes.append(len(shingles))
             nothing = pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())
@@ -72,7 +76,7 @@ def _summaries(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _frequencies(summaries: DataFrame) -> np.ndarray:
-    """The summed table of shingle frequencies; its size is fixed by ``RARITY_BITS``."""
+    """The summed table of word frequencies; its size is fixed by ``RARITY_BITS``."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -88,6 +92,16 @@ def _frequencies(summaries: DataFrame) -> np.ndarray:
     return table
 
 
+def _rarest(words: np.ndarray, shingles: np.ndarray, length: int, kept: int, ranks: np.ndarray) -> np.ndarray:
+    """The ``kept`` rarest shingles, rarest first; their hashes order equally rare ones."""
+    if len(shingles) == 1:
+        return shingles
+    of_words = ranks[words >> np.uint64(64 - RARITY_BITS)]
+    windows = np.lib.stride_tricks.sliding_window_view(of_words, length).min(axis=1)
+    _, first = np.unique(window_hashes(words, length), return_index=True)
+    return shingles[np.lexsort((shingles, windows[first]))[:kept]]
+
+
 def _entries(docs: DataFrame, length: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """Every text under its rarest shingles: ``shingle, rarer`` (how many of the text's shingles are rarer), ``text_key, n_shingles``."""
     ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(frequencies, np.iinfo(np.uint32).max).astype(np.uint32))
@@ -97,15 +111,14 @@ def _entries(docs: DataFrame, length: int, percent: int, frequencies: np.ndarray
         for batch in batches:
             found, rarer, keys, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], [], []
             for text in batch.column("text").to_pylist():
-                shingles = shingle_set(text, length)
+                words = word_hashes(text)
+                shingles = shingles_of(words, length)
                 count = len(shingles)
                 if not count or (key := _text_key(shingles)) in seen:
                     continue
                 seen.add(key)
                 kept = count - -(-percent * count // 100) + 1
-                rarity = ranks.value[shingles >> np.uint64(64 - RARITY_BITS)]
-                order = np.lexsort((shingles, rarity))[:kept]
-                found.append(shingles[order])
+                found.append(_rarest(words, shingles, length, kept, ranks.value))
                 rarer.append(np.arange(kept, dtype=np.int32))
                 keys += [key] * kept
                 sizes += [count] * kept
@@ -114,6 +127,37 @@ def _entries(docs: DataFrame, length: int, percent: int, frequencies: np.ndarray
     return docs.select("text").mapInArrow(enter, "shingle long, rarer int, text_key binary, n_shingles int")
 
 
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries under shingles that several texts are entered under, once each.
+
+    Most shingles have one text.  Sorted by shingle, its rows stand together, so
+    each needs only its neighbours.
+    """
+
+    def same(rows: pa.Table, names: list[str]) -> np.ndarray:
+        """Whether each row but the first equals the one before it in these columns."""
+        equal = np.ones(max(0, rows.num_rows - 1), dtype=bool)
+        for name in names:
+            values = rows.column(name).combine_chunks()
+            equal &= pc.equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+        return equal
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, wanted = None, False  # the last row so far, and whether the one before it has its shingle
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if last is None else [*last.to_batches(), batch])
+            if not rows.num_rows:
+                continue
+            rows = rows.filter(pa.array(np.append(True, ~same(rows, ["shingle", "text_key"]))))
+            together = np.concatenate([[wanted], same(rows, ["shingle"]), [False]])
+            yield from rows[:-1].filter(pa.array((together[:-1] | together[1:])[:-1])).to_batches()
+            last, wanted = rows[-1:], bool(together[-2])
+        if wanted:
+            yield from last.to_batches()
+
+    return entries.repartition("shingle").sortWithinPartitions("shingle", "text_key").mapInArrow(keep, entries.schema)
+
+
 def _small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it is known to be small; else Spark chooses the join."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -218,11 +262,11 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows without words have no copies and stay.  All columns stay as they are.
     """
     found = _components(_rows(docs, id_col, text_col), shingle_words, percent)
-    firsts = found.where("n_shingles > 0").select(F.xxhash64("first.id", "first.row_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(text_col)))
+    firsts = found.where("n_shingles > 0").select(F.xxhash64("first.id", "first.row_key").alias("key")).distinct()
     wordless = F.coalesce(F.translate(text_col, " \t\n\x0b\x0c\r", ""), F.lit("")) == ""
-    kept = keyed.where(~wordless).join(firsts, "_key", "left_semi").dropDuplicates(["_key"])
-    return kept.unionByName(keyed.where(wordless)).drop("_key")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("key"), wordless.alias("wordless"))
+    kept = keyed.where("not wordless").join(firsts, "key", "left_semi").dropDuplicates(["key"])
+    return kept.unionByName(keyed.where("wordless")).select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -234,7 +278,7 @@ def _components(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     summaries = written(_summaries(rows, shingle_words), "summaries")
     documents = summaries.where("text_key is not null")
     entries = _entries(rows, shingle_words, percent, _frequencies(summaries))
-    blocks = written(entries, "entries").select("*", F.col("text_key").alias("component"), F.lit(None).cast("double").alias("away"))
+    blocks = written(_shared(entries), "entries").select("*", F.col("text_key").alias("component"), F.lit(None).cast("double").alias("away"))
     links, shares = None, 1
     while not (pivots := written(_pivots(blocks, shares), "pivots")).isEmpty():
         pairs, measured = written(_pairs(blocks, pivots, percent), "pairs"), None

@@ -35,8 +35,11 @@ EVERY_TEXT = 0
 PRIOR_WEIGHT = 0.5
 #: Terms that chance alone may select, about.
 CHANCE_TERMS = 3
-#: Words whose terms one task keeps at a time.
-REMEMBERED_WORDS = 500_000
+#: Words whose terms one task keeps at a time; without a selection of terms each word has several.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_UNSELECTED = 80_000
+#: Texts that are taken apart at a time.
+TEXTS_AT_ONCE = 200
 REMEMBERED_SCORES = 50_000
 
 
@@ -52,9 +55,10 @@ class _Terms(dict):
     def __init__(self, known: dict[str, int] | None):
         self.known = known
         self.heads = {term[: STEM_LENGTHS[0]] for term in known or ()}
+        self.most = REMEMBERED_UNSELECTED if known is None else REMEMBERED_WORDS
 
     def __missing__(self, word: str) -> Sequence[int | str]:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > self.most:
             self.clear()
         if self.known is None:
             found = tuple(word_terms(word))
@@ -175,8 +179,9 @@ def _document_frequencies(docs: DataFrame, terms: dict[str, int], text_col: str)
         known, totals, documents = _Terms(shared.value), Counter(), 0
         for batch in batches:
             documents += batch.num_rows
-            for text in batch.column(0).to_pylist():
-                totals.update(known.of(text).keys())
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                for text in batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist():
+                    totals.update(known.of(text).keys())
         totals[-1] = documents
         yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int32()), pa.array(totals.values(), pa.int64())], ["term", "n"])
 
@@ -214,6 +219,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     more_toxic = F.col("toxic") * seen[0] > F.col("clean") * seen[1]
     selected = counts.where(more_toxic).select("term", _surprise(F.col("toxic"), F.col("clean"), seen[1], seen[0]).alias("surprise"))
     best = selected.where(F.col("surprise") > threshold).orderBy(F.desc("surprise"), "term").limit(MOST_TERMS).collect()
+    counts.unpersist()
     terms = {row["term"]: i for i, row in enumerate(best, 1)}
     documents, frequencies = _document_frequencies(docs, terms, text_col)
     idf = np.log((documents + 1) / (frequencies + 1)) + 1
@@ -244,6 +250,26 @@ def _with_examples(model: ToxicityModel, texts: DataFrame, worth: dict[int, floa
     return model.index([Counter(dict(zip(row["terms"], row["counts"]))) for row in rows])
 
 
+class _Scorer:
+    """Scores texts within one task, and remembers those of equal term counts, which are common."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model, self.known = model, _Terms(model.terms)
+        self.scores: dict[tuple, tuple[float, list[int]]] = {}
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[float, list[int]]]:
+        """Score and nearest examples of every text."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist():
+                counts = self.known.of(text)
+                key = tuple(sorted(counts.items()))
+                if key not in self.scores:
+                    if len(self.scores) > REMEMBERED_SCORES:
+                        self.scores.clear()
+                    self.scores[key] = self.model.score(counts)
+                yield self.scores[key]
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str | Column], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns of every row with ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples).
 
@@ -255,19 +281,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str | Colum
     names, schema = [name for name, _ in columns], ", ".join(f"`{name}` {kind}" for name, kind in columns)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        known, scores = _Terms(model.terms), {}  # texts with the same few terms are common
+        scorer = _Scorer(shared.value)
         for batch in batches:
-            found = []
-            for text in batch.column("_text").to_pylist():
-                counts = known.of(text)
-                key = tuple(sorted(counts.items()))
-                if key not in scores:
-                    if len(scores) > REMEMBERED_SCORES:
-                        scores.clear()
-                    scores[key] = model.score(counts)
-                found.append(scores[key])
+            found = [*scorer(batch.column(batch.num_columns - 1))]
             kept = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*kept, pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))], names)
 
     return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(score, schema)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more; all columns stay, whatever their names."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array([score < threshold for score, _ in scorer(batch.column(place))], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)

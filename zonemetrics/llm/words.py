@@ -87,19 +87,23 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return _scramble(total)
 
 
-def shingle_set(text: str | None, length: int) -> np.ndarray:
-    """Sorted distinct hashes of a text's word shingles.
+def shingles_of(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Sorted distinct hashes of the shingles of a text's words.
 
     A text with fewer than ``length`` words is one shingle of all its words;
     a text without words has none.
     """
-    hashes = word_hashes(text)
     if 0 < len(hashes) < length:
         whole = (hashes * _factors(len(hashes))).sum(dtype=np.uint64) + SHORT_TEXT * np.uint64(len(hashes))
         return _scramble(np.array([whole], dtype=np.uint64))
     return np.unique(window_hashes(hashes, length))
 
 
+def shingle_set(text: str | None, length: int) -> np.ndarray:
+    """Sorted distinct hashes of a text's word shingles."""
+    return shingles_of(word_hashes(text), length)
+
+
 class HashTable:
     """Entries by 64-bit hash, with a bitmap that passes over most hashes that have none."""
 
