@@ -17,7 +17,7 @@ from zonemetrics.llm.jaccard_join import without_near_copies
 from zonemetrics.llm.mixing import mixed_documents
 from zonemetrics.llm.queries import MIX_SHARE, SHARDS, SOURCE_WEIGHTS, TOXIC_SCORE
 from zonemetrics.llm.sharding import with_shards
-from zonemetrics.llm.toxicity import learn_toxicity, score_toxicity
+from zonemetrics.llm.toxicity import learn_toxicity, without_toxic
 from zonemetrics.session import written
 from zonemetrics.sources.tables import read_table
 
@@ -25,7 +25,7 @@ from zonemetrics.sources.tables import read_table
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the labelled examples don't show to be toxic."""
     model = learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model, docs.columns).where(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    return without_toxic(docs, model, TOXIC_SCORE)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
