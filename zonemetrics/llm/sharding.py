@@ -59,4 +59,5 @@ def with_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col:
     begun = F.filter("cuts", lambda c: c["cut"] <= F.col("own"))
     columns = [c for c in docs.columns if c.lower() != "shard"]
     keyed = docs.select(F.struct(*docs.columns).alias("row"), own.alias("own")).join(F.broadcast(cuts))  # cuts is one row
-    return keyed.select(*[F.col("row")[c].alias(c) for c in columns], F.element_at(begun, -1)["shard"].alias("shard"))
+    placed = keyed.select("row", F.element_at(begun, -1)["shard"].alias("shard"))
+    return placed.select(*[F.col("row")[c].alias(c) for c in columns], "shard")

@@ -36,11 +36,11 @@ PRIOR_WEIGHT = 0.5
 #: Terms that chance alone may select, about.
 CHANCE_TERMS = 3
 #: Words whose terms one task keeps at a time; without a selection of terms each word has several.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_UNSELECTED = 80_000
+REMEMBERED_WORDS = 150_000
+REMEMBERED_UNSELECTED = 40_000
 #: Texts that are taken apart at a time.
 TEXTS_AT_ONCE = 200
-REMEMBERED_SCORES = 50_000
+REMEMBERED_SCORES = 15_000
 
 
 def word_terms(word: str) -> list[str]:
