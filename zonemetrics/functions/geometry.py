@@ -95,8 +95,8 @@ def polygon_area(geometry: Column) -> Column:
 def with_crs(df, columns: tuple[str, str] = ("lon", "lat"), crs: str = "EPSG:4326"):
     """Label coordinate columns with their coordinate reference system (values are unchanged).
 
-    All predicates here are planar in the labelled system; callers can
-    compare labels before joining layers from different sources.
+    All predicates here are planar in the labelled system.  Spatial joins compare
+    the labels of points and boundaries (see :func:`same_crs`).
     """
     out = df
     for c in columns:
@@ -108,6 +108,22 @@ def crs_of(df, column: str = "lon") -> str | None:
     return df.schema[column].metadata.get("crs")
 
 
+class CrsMismatch(ValueError):
+    """Coordinates declared in different reference systems were to be compared."""
+
+
+def same_crs(labels: dict[str, str | None]) -> str | None:
+    """The one coordinate system declared by the named inputs, or None if none declares any.
+
+    Inputs without a label are taken to be in the others' system.  Different
+    labels raise :class:`CrsMismatch`; nothing is reprojected.
+    """
+    declared = {name: crs for name, crs in labels.items() if crs is not None}
+    if len({crs.strip().upper() for crs in declared.values()}) > 1:
+        raise CrsMismatch("different coordinate systems: " + ", ".join(f"{name} in {crs}" for name, crs in declared.items()))
+    return next(iter(declared.values()), None)
+
+
 def make_point(lon: Column | str = "lon", lat: Column | str = "lat") -> Column:
     """A point struct ``<x, y>`` with longitude as x and latitude as y."""
     x = F.col(lon) if isinstance(lon, str) else lon

@@ -87,6 +87,15 @@ def starts_with(text: Column | str, prefix: str) -> Column:
     return F.coalesce(F.startswith(_col(text), F.lit(prefix)), F.lit(False))
 
 
+def matches_pattern(text: Column | str, pattern: str) -> Column:
+    """Whether a regular expression matches from the first character on; null never matches.
+
+    The match needn't reach the text's end.  Every alternative is anchored, and
+    the pattern's own flags, such as ``(?i)``, hold for all of it.
+    """
+    return F.coalesce(_col(text).rlike(rf"\A(?:{pattern})"), F.lit(False))
+
+
 def folder_date(folder: Column | str) -> Column:
     """A snapshot folder name read as the instant 00:00 UTC of that date."""
     return F.concat(_col(folder), F.lit("T00:00:00Z")).try_cast("timestamp")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.parsing import month_end, starts_with
+from zonemetrics.functions.parsing import matches_pattern, month_end, starts_with
 
 REPORT_CATEGORIES = ("building", "highway")
 
@@ -88,6 +88,18 @@ def prefix_counts(pairs: DataFrame, keys: Sequence[str], prefixes: Sequence[str]
     )
 
 
+def pattern_counts(zones: DataFrame, pairs: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """``zone_id, pattern, features``: pairs of every record whose category matches each pattern, zeros included.
+
+    Pairs are first counted by category text, so each pattern meets a text once
+    per record instead of once per row.
+    """
+    texts = pairs.where(F.col("category").isNotNull()).groupBy("zone_id", "category").agg(F.count(F.lit(1)).alias("n"))
+    counts = texts.groupBy("zone_id").agg(*[F.sum(F.when(matches_pattern("category", p), F.col("n"))).alias(f"n{i}") for i, p in enumerate(patterns)])
+    listed = F.array(*[F.struct(F.lit(p).alias("pattern"), F.coalesce(f"n{i}", F.lit(0)).cast("long").alias("features")) for i, p in enumerate(patterns)])
+    return zones.select("zone_id").join(counts, "zone_id", "left").select("zone_id", F.inline(listed))
+
+
 def complete_zones(
     zones: DataFrame, counts: DataFrame, measures: Sequence[str], key: str = "zone_id"
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.geometry import BOUNDARY, INSIDE, location
+from zonemetrics.functions.geometry import BOUNDARY, INSIDE, crs_of, location, same_crs
 from zonemetrics.operators.zones import DEFAULT_CELL_SIZE, zone_index
 
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -38,6 +38,7 @@ class ZoneIndex:
     cell_size: float
     entries: int
     edges: int
+    crs: str | None = None
 
     @property
     def estimated_bytes(self) -> int:
@@ -46,23 +47,24 @@ class ZoneIndex:
 
 def build_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> ZoneIndex:
     """Build and persist the index of a layer and measure it with one small job."""
-    return _measured(zone_index(zones, cell_size).persist(), cell_size)
+    return _measured(zone_index(zones, cell_size).persist(), cell_size, crs_of(zones, "geometry"))
 
 
 def save_index(index: ZoneIndex, path: str) -> None:
     """Store a built index (one Parquet table) so later jobs skip the build."""
-    index.cells.withColumn("cell_size", F.lit(index.cell_size)).write.mode("errorifexists").parquet(path)
+    index.cells.withColumn("cell_size", F.lit(index.cell_size)).withColumn("crs", F.lit(index.crs).cast("string")).write.mode("errorifexists").parquet(path)
 
 
 def load_index(spark, path: str) -> ZoneIndex:
     """An index stored by :func:`save_index`, measured again before use."""
     stored = spark.read.parquet(path)
-    size = stored.select("cell_size").first()
+    crs = F.col("crs") if "crs" in stored.columns else F.lit(None)
+    size = stored.select("cell_size", crs).first()
     cell_size = DEFAULT_CELL_SIZE if size is None else float(size[0])
-    return _measured(stored.drop("cell_size").persist(), cell_size)
+    return _measured(stored.drop("cell_size", "crs").persist(), cell_size, size and size[1])
 
 
-def _measured(cells: DataFrame, cell_size: float) -> ZoneIndex:
+def _measured(cells: DataFrame, cell_size: float, crs: str | None) -> ZoneIndex:
     stats = cells.select(
         F.coalesce(F.sum(F.size("zones")), F.lit(0)).alias("entries"),
         F.coalesce(
@@ -70,7 +72,7 @@ def _measured(cells: DataFrame, cell_size: float) -> ZoneIndex:
             F.lit(0),
         ).alias("edges"),
     ).first()
-    return ZoneIndex(cells, float(cell_size), int(stats["entries"]), int(stats["edges"]))
+    return ZoneIndex(cells, float(cell_size), int(stats["entries"]), int(stats["edges"]), crs)
 
 
 def spread(points: DataFrame) -> DataFrame:
@@ -107,7 +109,10 @@ def locate(
     ``spread_input`` a plain-scan input is first spread over the session's
     cores (see :func:`spread`).  Matches
     are in ascending ``zone_id`` order; location is 1 on a boundary, 2 inside.
+    Points and boundaries declared in different coordinate systems are refused
+    before any job starts.
     """
+    same_crs({lon: crs_of(points, lon), lat: crs_of(points, lat), "boundaries": index.crs})
     s = index.cell_size
     x, y = F.col(lon), F.col(lat)
     if spread_input and not points.isStreaming:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from zonemetrics.functions.parsing import month_end
 from zonemetrics.operators import spatial_join as sj
+from zonemetrics.operators.sessions import session_starts
 from zonemetrics.plans import inputs, pairs_sql
 from zonemetrics.plans.reports import named_intersects
 from zonemetrics.sources import tables
+from zonemetrics.sources.points import typed_points
 
 TOP_EDITORS = 3
 SAMPLE_PER_NAME = 100
@@ -156,7 +158,28 @@ def sample_rows_per_zone(
     )
 
 
+SESSION_GAP_MINUTES = 60
+
+
+def editing_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Every editor's working sessions, with the different edit states made in each."""
+    edit = ["feature_type", "feature_id", "version"]
+    points = typed_points(tables.map_features(spark, tables_dir), keep=edit)
+    edits = points.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "ts", *edit).distinct()
+    sessions = session_starts(edits, "user_id", "ts", gap_minutes)
+    return sessions.groupBy("user_id", "session_start").agg(F.max("ts").alias("session_end"), F.count_distinct(*edit).alias("edits"))
+
+
 # Equivalent SQL (DuckDB) for the exact editor jobs, used by the tests.
+EDITING_SESSIONS_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+, times AS (SELECT DISTINCT user_id, ts FROM pts WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), gaps AS (
+  SELECT user_id, ts, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 60 MINUTE, true) AS begins FROM times
+), numbered AS (SELECT user_id, ts, count(*) FILTER (WHERE begins) OVER (PARTITION BY user_id ORDER BY ts) AS number FROM gaps)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT (feature_type, feature_id, version)) AS edits
+FROM numbered JOIN pts USING (user_id, ts) GROUP BY user_id, number"""
+
 TOP_CONTRIBUTORS_BY_ZONE_SQL = pairs_sql.PAIRS_PREFIX + """
 , counts AS (
   SELECT country_name, user_id, count(*) AS features FROM pairs

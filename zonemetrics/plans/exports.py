@@ -16,7 +16,7 @@ from zonemetrics.functions.parsing import (
 )
 from zonemetrics.operators import snapshots as S
 from zonemetrics.plans import pairs_sql
-from zonemetrics.plans.reports import latest_states, second_newest_folder_keys, snapshot_rows
+from zonemetrics.plans.reports import second_newest_folder_keys, snapshot_rows
 from zonemetrics.sources import tables
 from zonemetrics.sources.points import ID_COLUMNS, in_range, positional_points, typed_points
 
@@ -268,11 +268,39 @@ def cell_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("unique_users"))
 
 
-def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_states(tables.map_features(spark, tables_dir))
+def tag_usage_of(rows: DataFrame) -> DataFrame:
+    """Per tag key: rows that have it, its different values, and the value that most rows have.
+
+    Rows are first counted by key and value, combined before the shuffle; a key's
+    values then meet as such counts, so a key that every row has is no burden.
+    """
+    entries = F.filter(F.split("tags", ";"), lambda e: F.contains(e, F.lit("=")))
+    pairs = F.transform(entries, lambda e: F.struct(F.substring_index(e, "=", 1).alias("key"), F.substring(e, F.instr(e, "=") + 1, F.length(e)).alias("value")))
+    keys = F.transform(pairs, lambda p: F.struct(p["key"].alias("key"), F.lit(None).cast("string").alias("value")))
+    each = rows.select(F.inline(F.array_distinct(F.concat(pairs, keys))))  # a null value counts the row for its key
+    counts = each.groupBy("key", "value").agg(F.count(F.lit(1)).alias("n"))
+    top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("n"), "value"))).alias("top")
+    found = counts.groupBy(F.col("key").alias("tag_key")).agg(F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("rows"), F.count("value").alias("distinct_values"), top)
+    return found.select("tag_key", "rows", "distinct_values", F.col("top.value").alias("top_value"), (-F.col("top.n")).alias("top_rows"))
+
+
+def tag_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tag_usage_of(tables.map_features(spark, tables_dir))
 
 
 # Equivalent SQL (DuckDB) for the listing and row jobs, used by the tests.
+TAG_USAGE_SQL = """
+WITH entries AS (
+  SELECT DISTINCT rid, split_part(e, '=', 1) AS tag_key, substr(e, strpos(e, '=') + 1) AS value
+  FROM (SELECT rid, unnest(string_split(tags, ';')) AS e FROM (SELECT row_number() OVER () AS rid, tags FROM map_features))
+  WHERE contains(e, '=')
+), per_value AS (
+  SELECT tag_key, value, count(*) AS n, row_number() OVER (PARTITION BY tag_key ORDER BY count(*) DESC, value) AS place
+  FROM entries GROUP BY 1, 2
+), per_key AS (SELECT tag_key, count(DISTINCT rid) AS rows, count(DISTINCT value) AS distinct_values FROM entries GROUP BY 1)
+SELECT tag_key, rows, distinct_values, value AS top_value, n AS top_rows
+FROM per_key JOIN per_value USING (tag_key) WHERE place = 1"""
+
 _SECONDS = "epoch(date_trunc('second', last_modified))"
 
 LIST_EXPORT_OBJECTS_SQL = f"""

@@ -14,6 +14,8 @@ lazy DataFrame; writing and publishing are separate steps (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,6 +249,14 @@ def zone_totals_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+CATEGORY_PATTERNS = ("building", "highway(_link)?", "other|link", "(?i)building|highway")
+
+
+def zone_counts_by_pattern(spark: SparkSession, tables_dir: str, patterns: Sequence[str] = CATEGORY_PATTERNS) -> DataFrame:
+    """Rows inside each boundary record for categories given as regular expressions."""
+    return M.pattern_counts(inputs.layer(spark, tables_dir), _contains_pairs(spark, tables_dir), patterns)
+
+
 def first_match_counts_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = sj.join_first_match(inputs.points(spark, tables_dir), inputs.index(spark, tables_dir))
     named = inputs.with_names(first, inputs.layer(spark, tables_dir))
@@ -410,6 +420,13 @@ WHERE location = 2 AND ts IS NOT NULL
   AND (starts_with(category, 'building') OR starts_with(category, 'highway'))
 GROUP BY 1, 2"""
 
+_PATTERN_ROWS = ", ".join(f"('{pattern}')" for pattern in CATEGORY_PATTERNS)
+ZONE_COUNTS_BY_PATTERN_SQL = pairs_sql.PAIRS_PREFIX + f"""
+SELECT z.zone_id, r.pattern, count(p.rid) AS features
+FROM zones z CROSS JOIN (VALUES {_PATTERN_ROWS}) r(pattern)
+LEFT JOIN pairs p ON p.zone_id = z.zone_id AND p.location = 2 AND regexp_matches(p.category, '^(?:' || r.pattern || ')')
+GROUP BY 1, 2"""
+
 FIRST_MATCH_COUNTS_BY_NAME_SQL = pairs_sql.PAIRS_PREFIX + pairs_sql.FIRST_MATCH_CTE + """
 SELECT z.country_na AS country_name, count(*) AS feature_count
 FROM first_match f JOIN zones z USING (zone_id) GROUP BY 1"""

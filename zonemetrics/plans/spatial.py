@@ -9,8 +9,10 @@ from zonemetrics.functions.geometry import BOUNDARY, INSIDE, polygon_area
 from zonemetrics.functions.parsing import snapshot_of
 from zonemetrics.operators import spatial_join as sj
 from zonemetrics.operators import zones as Z
+from zonemetrics.operators.nearest import nearest_zones
 from zonemetrics.plans import inputs, pairs_sql
-from zonemetrics.sources.points import ID_COLUMNS
+from zonemetrics.session import written
+from zonemetrics.sources.points import ID_COLUMNS, in_range
 
 
 def join_intersects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +75,15 @@ def unmatched_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearest_zone_for_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct points on the globe that touch no boundary record, with the nearest one and its distance."""
+    located = sj.locate(inputs.points(spark, tables_dir), inputs.index(spark, tables_dir))
+    outside = located.where(in_range() & (F.size("matches") == 0)).groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("rows"))
+    outside = written(outside, "outside")
+    nearest = nearest_zones(outside, inputs.layer(spark, tables_dir))
+    return nearest.join(outside, ["lon", "lat"]).select("lon", "lat", "zone_id", "distance", "rows")
+
+
 def zone_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contained rows per square degree of each record with geometry."""
     zones = inputs.layer(spark, tables_dir)
