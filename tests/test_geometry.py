@@ -78,7 +78,7 @@ def test_shuffle_join_path_equals_broadcast(spark, layer):
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "pid int, lon double, lat double")
     index = sj.build_index(zones, 1.0)
     a = sorted((r.pid, r.zone_id, r.on_boundary) for r in sj.join_intersects(df, index).collect())
-    b = sorted((r.pid, r.zone_id, r.on_boundary) for r in sj.join_intersects(df, index, broadcast_bytes=0, salt=4).collect())
+    b = sorted((r.pid, r.zone_id, r.on_boundary) for r in sj.join_intersects(df, index, broadcast_bytes=0, rows_per_task=3).collect())
     assert a == b and len(a) > 0
 
 

@@ -8,8 +8,8 @@ runs only against the few zones and edges stored for that cell.
 The index describes the boundary layer, so its size does not grow with the
 points.  It is broadcast when its measured size is under a limit, which keeps
 the point side free of any shuffle; above the limit the join shuffles both sides
-on the cell, spreading every cell's points over ``salt`` tasks so that a cell
-holding a large share of all points does not land in one task.
+on the cell.  A cell with more points than one task should take is divided over
+several tasks; only such cells are copied.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from zonemetrics.functions.geometry import BOUNDARY, INSIDE, crs_of, location, same_crs
 from zonemetrics.operators.zones import DEFAULT_CELL_SIZE, zone_index
+from zonemetrics.session import written
 
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 MATCHES_TYPE = "array<struct<zone_id:int,location:int,region:string>>"
@@ -99,7 +100,7 @@ def locate(
     lon: str = "lon",
     lat: str = "lat",
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    salt: int = 16,
+    rows_per_task: int = 2_000_000,
     spread_input: bool = False,
 ) -> DataFrame:
     """Add ``matches``: ``array<struct<zone_id, location, region>>`` of the zones a point touches.
@@ -122,9 +123,7 @@ def locate(
     if index.estimated_bytes <= broadcast_bytes:
         joined = keyed.join(F.broadcast(cells), ["_cx", "_cy"], "left")
     else:
-        salted = keyed.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salt)))
-        fanned = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
-        joined = salted.join(fanned, ["_cx", "_cy", "_salt"], "left").drop("_salt")
+        joined = _shuffled(keyed, cells, rows_per_task)
     located = F.transform(
         "_zones",
         lambda z: F.struct(
@@ -139,6 +138,23 @@ def locate(
     return joined.withColumn("matches", matches).drop("_cx", "_cy", "_zones")
 
 
+def _shuffled(keyed: DataFrame, cells: DataFrame, rows_per_task: int) -> DataFrame:
+    """Points joined to their cells' entries by shuffle, crowded cells in several parts.
+
+    Points per cell are counted first, which moves one row per cell and task.  A
+    stream can't be counted ahead; its batches are joined undivided.
+    """
+    if keyed.isStreaming:
+        return keyed.join(cells, ["_cx", "_cy"], "left")
+    counts = keyed.groupBy("_cx", "_cy").count().where(F.col("count") > rows_per_task)
+    crowded = written(counts.select("_cx", "_cy", F.ceil(F.col("count") / rows_per_task).alias("_parts")), "crowded-cells")
+    # at most one row for every ``rows_per_task`` points
+    part = F.when(F.col("_parts").isNotNull(), F.pmod(F.xxhash64(*keyed.columns), "_parts")).otherwise(0).alias("_part")
+    dealt = keyed.join(crowded, ["_cx", "_cy"], "left").select(*keyed.columns, part)
+    copies = cells.join(crowded, ["_cx", "_cy"], "left").select(*cells.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1)).alias("_part"))
+    return dealt.join(copies, ["_cx", "_cy", "_part"], "left").drop("_part")
+
+
 def _pairs(located: DataFrame) -> DataFrame:
     # explode_outer keeps the optimizer from adding a "matches is not empty"
     # filter, which would evaluate the point-in-polygon tests a second time.

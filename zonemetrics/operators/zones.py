@@ -10,7 +10,10 @@ index built here stays the same when the edit tables grow a thousandfold.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +89,43 @@ def zone_cover(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFr
     ).select("zone_id", "cell_x", "cell_y")
 
 
+def _swept(banded: DataFrame, cell_size: float) -> DataFrame:
+    """Crossings to the right of every cell, from one sweep leftwards along each record's latitude bands.
+
+    Gives runs of cells (``first_x`` to ``last_x``) of a record and band: single
+    cells that its edges reach, with ``base`` and ``breaks`` as in
+    :func:`zone_index`, and longer runs that lie inside it (``inside``).  The
+    sweep carries the heights at which the number of crossings changes between
+    even and odd, so every edge is taken up once.
+    """
+
+    def sweep(edges: list[tuple], band: int) -> Iterator[tuple]:
+        low, high = band * cell_size, (band + 1) * cell_size
+        middle, odd, base, at, right = (band + 0.5) * cell_size, set(), 0, 0, None
+        for x in sorted({x for edge in edges for x in range(edge[2], edge[3] + 1)}, reverse=True):
+            while edges[at][2] > x:
+                for end in edges[at][4:]:
+                    if end < low:
+                        base ^= 1
+                    elif end < high:
+                        odd ^= {end}
+                at += 1
+            if right is not None and right - x > 1 and (base + sum(end <= middle for end in odd)) % 2:
+                yield x + 1, right - 1, True, 0, []
+            yield x, x, False, base, sorted(odd)
+            right = x
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        found = ((*key, *cells) for key, edges in groupby(rows, key=lambda row: row[:2]) for cells in sweep(list(edges), key[1]))
+        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.list_(pa.float64())]
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), kinds)], ["zone_id", "cell_y", "first_x", "last_x", "inside", "base", "breaks"])
+
+    ordered = banded.repartition("zone_id", "cell_y").sortWithinPartitions("zone_id", "cell_y", F.desc("kx0"))
+    return ordered.mapInArrow(run, "zone_id int, cell_y long, first_x long, last_x long, inside boolean, base int, breaks array<double>")
+
+
 def zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Pruned grid index of a boundary layer, one row per grid cell.
 
@@ -128,61 +168,14 @@ def zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFr
         .groupBy("zone_id", "cell_x", "cell_y")
         .agg(F.collect_list("e").alias("edges"))
     )
-    # Parity summary of the band's edges wholly right of each such cell.
-    lo = F.col("cell_y") * cs
-    hi = (F.col("cell_y") + 1) * cs
-    ends = (
-        local.select("zone_id", "cell_x", "cell_y")
-        .join(banded.select("zone_id", "cell_y", "kx0", "eymin", "eymax"), ["zone_id", "cell_y"])
-        .where(F.col("kx0") > F.col("cell_x"))
-        .select("zone_id", "cell_x", "cell_y", F.explode(F.array("eymin", "eymax")).alias("v"))
-        .where(F.col("v") < hi)
-        .groupBy("zone_id", "cell_x", "cell_y", F.when(F.col("v") >= lo, F.col("v")).alias("v"))
-        .count()
-        .groupBy("zone_id", "cell_x", "cell_y")
-        .agg(
-            (F.sum(F.when(F.col("v").isNull(), F.col("count")).otherwise(0)) % 2).cast("int").alias("base"),
-            F.array_sort(
-                F.collect_list(F.when(F.col("v").isNotNull() & (F.col("count") % 2 == 1), F.col("v")))
-            ).alias("breaks"),
-        )
-    )
-    boundary = local.join(ends, ["zone_id", "cell_x", "cell_y"], "left").select(
-        "cell_x",
-        "cell_y",
-        "zone_id",
-        F.lit(False).alias("inside"),
-        "edges",
-        F.coalesce("base", F.lit(0)).alias("base"),
-        F.coalesce("breaks", F.array().cast("array<double>")).alias("breaks"),
-    )
-    # Other cells of the bounding box are wholly inside or outside: count the
-    # edges crossing the band's centre line to the right of the cell.
-    yc = (F.col("cell_y") + F.lit(0.5)) * cs
-    centre = (
-        banded.where((F.col("eymin") <= yc) & (yc < F.col("eymax")))
-        .groupBy("zone_id", "cell_y")
-        .agg(F.collect_list("kx0").alias("ks"))
-    )
-    interior = (
-        zone_cover(zones, s)
-        .join(local.select("zone_id", "cell_x", "cell_y"), ["zone_id", "cell_x", "cell_y"], "left_anti")
-        .join(centre, ["zone_id", "cell_y"])
-        .where(F.size(F.filter("ks", lambda k: k > F.col("cell_x"))) % 2 == 1)
-        .select(
-            "cell_x",
-            "cell_y",
-            "zone_id",
-            F.lit(True).alias("inside"),
-            F.array().cast(f"array<{EDGE_TYPE}>").alias("edges"),
-            F.lit(0).alias("base"),
-            F.array().cast("array<double>").alias("breaks"),
-        )
-    )
+    # Cells without edges are wholly inside or outside; those inside come as runs.
+    swept = _swept(banded.select("zone_id", "cell_y", "kx0", "kx1", "eymin", "eymax"), s)
+    cells = swept.select("zone_id", "cell_y", F.explode(F.sequence("first_x", "last_x")).alias("cell_x"), "inside", "base", "breaks")
+    found = cells.join(local, ["zone_id", "cell_x", "cell_y"], "left").withColumn("edges", F.coalesce("edges", F.array().cast(f"array<{EDGE_TYPE}>")))
     # Each entry also carries the record's region attribute, so jobs grouping
     # by region can read it from the match without another join.
     regions = zones.select("zone_id", F.nullif(F.try_element_at("properties", F.lit("REGION")), F.lit("")).alias("region"))
-    entries = boundary.unionByName(interior).join(F.broadcast(regions), "zone_id")
+    entries = found.join(F.broadcast(regions), "zone_id")
     return entries.groupBy("cell_x", "cell_y").agg(
         F.array_sort(F.collect_list(F.struct("zone_id", "inside", "edges", "base", "breaks", "region"))).alias("zones")
     )

@@ -158,6 +158,17 @@ def sample_rows_per_zone(
     )
 
 
+def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohorts of editors by the month of their first edit, and how many were active again in later months."""
+    points = typed_points(tables.map_features(spark, tables_dir), keep=[]).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    months = points.select("user_id", month_end("ts").alias("month")).distinct()
+    firsts = months.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    since = F.round(F.months_between("month", "cohort")).cast("int")  # both are last days of months
+    active = months.join(firsts, "user_id").groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_users"))
+    whole = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "months_since", "active_users", whole.alias("cohort_size"))
+
+
 SESSION_GAP_MINUTES = 60
 
 
@@ -171,6 +182,15 @@ def editing_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = SE
 
 
 # Equivalent SQL (DuckDB) for the exact editor jobs, used by the tests.
+CONTRIBUTOR_RETENTION_SQL = f"""
+WITH {pairs_sql.POINTS_CTE}
+, edits AS (
+  SELECT user_id, {pairs_sql.MONTH_END_OF_TS} AS month, min({pairs_sql.MONTH_END_OF_TS}) OVER (PARTITION BY user_id) AS cohort
+  FROM pts WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), sizes AS (SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM edits GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(DISTINCT user_id) AS active_users, any_value(cohort_size) AS cohort_size
+FROM edits JOIN sizes USING (cohort) GROUP BY 1, 2"""
+
 EDITING_SESSIONS_SQL = f"""
 WITH {pairs_sql.POINTS_CTE}
 , times AS (SELECT DISTINCT user_id, ts FROM pts WHERE user_id IS NOT NULL AND ts IS NOT NULL

@@ -146,29 +146,28 @@ def validate_and_quarantine_points(spark: SparkSession, tables_dir: str) -> Data
     return validate_points(tables.map_features(spark, tables_dir))
 
 
+STATE_COLUMNS = [
+    "feature_type", "feature_id", "version", "lat", "lon", "building_or_hwy",
+    "user", "timestamp", "changeset", "tags", "source_key",
+]
+
+
 def current_feature_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each map element's newest edit state: greatest version, then greatest source_key."""
-    rows = tables.map_features(spark, tables_dir)
-    return latest_element_states(rows)
+    states = element_states(tables.map_features(spark, tables_dir))
+    return states.select(*STATE_COLUMNS[:-1], snapshot_of("source_key").alias("last_seen_snapshot"))
 
 
-def latest_element_states(rows: DataFrame) -> DataFrame:
+def element_states(rows: DataFrame) -> DataFrame:
     """One row per (feature_type, feature_id) with the greatest (version, source_key).
 
     ``max_by`` over a struct key lets partial aggregation keep only the best
     row per element on each map task; repeated rows and older exports vanish
     before the shuffle, and merging in any order gives the same result.
     """
-    keys = ["feature_type", "feature_id"]
-    cols = ["version", "lat", "lon", "building_or_hwy", "user", "timestamp", "changeset", "tags", "source_key"]
-    best = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.struct("version", "source_key")).alias("_r")
-    )
-    return best.select(
-        *keys,
-        *[F.col(f"_r.{c}").alias(c) for c in cols if c != "source_key"],
-        snapshot_of("_r.source_key").alias("last_seen_snapshot"),
-    )
+    keys, others = STATE_COLUMNS[:2], STATE_COLUMNS[2:]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct("version", "source_key")).alias("_r"))
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
 def changeset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

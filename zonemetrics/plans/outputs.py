@@ -37,6 +37,27 @@ def write_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     return lines.select(F.lit(name).alias("file_name"), *lines.columns)
 
 
+def write_report_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every dashboard file into one folder, replacing older ones, and read them back.
+
+    The monthly report of each snapshot, zone totals of the newest file and of
+    the second-newest folder, and features per record of the reporting layer.
+    """
+    out = out_dir or scratch_folder(spark, "report-set")
+    sink.write_snapshot_reports(reports.monthly_zone_metrics_all_snapshots(spark, tables_dir), out)
+    sink.write_zone_totals(reports.zone_totals(spark, tables_dir), f"{out}/zone-totals.csv")
+    sink.write_zone_totals(reports.key_totals(spark, tables_dir), f"{out}/key-totals.csv")
+    sink.write_feature_counts(reports.zone_feature_counts(spark, tables_dir), f"{out}/feature-counts.csv")
+    return sink.read_report_set(spark, out)
+
+
+def zone_totals_for_keys(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Zone totals of named export files, written as one CSV file; a name that the bucket lacks is skipped."""
+    totals = reports.key_totals(spark, tables_dir).persist()
+    sink.write_zone_totals(totals, f"{out_dir or scratch_folder(spark, 'key-totals')}/key-totals.csv")
+    return totals
+
+
 # Equivalent SQL (DuckDB) for the written files, used by the tests.
 WRITE_ZONE_TOTALS_CSV_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY zone_id) AS INTEGER) AS line, country_name, building_count, highway_count
@@ -47,3 +68,19 @@ SELECT {reports._NEWEST_SNAPSHOT} || '-zone-metrics.csv' AS file_name,
        CAST(row_number() OVER (ORDER BY country_name, datetime) AS INTEGER) AS line,
        country_name, datetime, unique_users, building_count, highway_count
 FROM ({reports.MONTHLY_ZONE_METRICS_SQL})"""
+
+ZONE_TOTALS_FOR_KEYS_SQL = reports.KEY_TOTALS_SQL
+
+
+def _lines_sql(name: str, order: str, columns: list[str], rows: str) -> str:
+    fields = ", ".join(f"coalesce(CAST({column} AS VARCHAR), '')" for column in columns)
+    return f"SELECT {name} AS file_name, CAST(row_number() OVER (PARTITION BY {name} ORDER BY {order}) AS INTEGER) AS line, [{fields}] AS fields FROM ({rows})"
+
+
+_TOTALS = ["country_name", "building_count", "highway_count"]
+WRITE_REPORT_SET_SQL = " UNION ALL ".join([
+    _lines_sql("snapshot || '-zone-metrics.csv'", "country_name, datetime", ["country_name", "datetime", "unique_users", *_TOTALS[1:]], reports.MONTHLY_ZONE_METRICS_ALL_SNAPSHOTS_SQL),
+    _lines_sql("'zone-totals.csv'", "zone_id", _TOTALS, reports.ZONE_TOTALS_SQL),
+    _lines_sql("'key-totals.csv'", "zone_id", _TOTALS, reports.KEY_TOTALS_SQL),
+    _lines_sql("'feature-counts.csv'", "zone_id", ["country_name", "feature_count"], reports.ZONE_FEATURE_COUNTS_SQL),
+])

@@ -194,7 +194,7 @@ def zone_totals_for_keys_from(
     return zone_totals_from_rows(spark, tables_dir, rows), absent
 
 
-def zone_totals_for_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def key_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone totals of the second-newest folder's files plus one absent key, skipping the absent one."""
     keys = second_newest_folder_keys(spark, tables_dir) + ["absent/none.csv"]
     totals, _ = zone_totals_for_keys_from(spark, tables_dir, keys, missing="skip")
@@ -380,7 +380,7 @@ _SECOND_FOLDER = (
     "(SELECT s FROM (SELECT DISTINCT split_part(key, '/', 1) AS s FROM export_objects "
     "WHERE ends_with(key, '.csv')) ORDER BY s DESC LIMIT 1 OFFSET 1)"
 )
-ZONE_TOTALS_FOR_KEYS_SQL = _zone_totals_sql(
+KEY_TOTALS_SQL = _zone_totals_sql(
     f"starts_with(source_key, {_SECOND_FOLDER} || '/') AND ends_with(source_key, '.csv') "
     "AND source_key IN (SELECT key FROM export_objects)"
 )
