@@ -9,14 +9,16 @@ something in common.  The join therefore works in blocks:
    linked texts meet under at least one of them.  A shingle is as rare as the rarest of
    its words: their number grows slowly with the corpus, that of shingles with
    every text.  All texts under a shingle are a block.
-3. Each block names its most central texts as pivots: those with the fewest
-   shingles rarer than the block's.  Every other text is measured against them,
-   which links copies to their original as a star instead of as all pairs.
+3. Each block names its most central texts as pivots: those that share most of the
+   shingles they are entered under.  All blocks of a group of copies so name the
+   same few, and every other text is measured against them, which links copies to
+   their original as a star instead of as all pairs.
 4. Texts that the links found so far don't connect stay in the block for the
    next turn, without the pivots, which have met everyone.  By the triangle
    inequality two texts whose distances to a pivot differ by more than the
-   radius can't link, so they aren't measured.  Blocks whose texts all belong to
-   one component are done.
+   radius can't link, so they aren't measured; nor are texts whose sketches differ
+   in more places than linked texts differ in shingles.  Blocks whose texts all
+   belong to one component are done.
 
 No pair that could join two components is left out, so the components are exact.
 """
@@ -24,6 +26,7 @@ No pair that could join two components is left out, so the components are exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ from zonemetrics.session import written
 
 #: Slots (as a power of two) of the table of word frequencies by which rarity is judged.
 RARITY_BITS = 22
+#: Longs in a text's sketch, which holds one bit for each value of the shingles' low bits: whether an odd number has it.
+SKETCH_LONGS = 8
 #: Slots of that table sent as one row; a task counts a slot up to 255 times.
 SLICE = 1 << 16
 #: How many times more pivots a block gets in every turn after the first.
@@ -46,33 +51,45 @@ MORE_PIVOTS = 32
 BROADCAST_ROWS = 500_000
 
 
+ENTRY = ["shingle", "text_key", "n_shingles", "rarer", "shared", "sketch"]
+
+
 def _text_key(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Every shingle in only one of two texts changes at most one bit, so texts differ by at least the bits that do."""
+    bits = 64 * SKETCH_LONGS
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(docs: DataFrame, length: int) -> DataFrame:
-    """One row per document (``row_key, text_key, n_shingles``) and, with null keys, slices of word frequencies."""
+    """One row per document (``row_key, text_key, n_shingles, sketch``) and, with null keys, slices of word frequencies."""
     slots = 1 << RARITY_BITS
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(slots, dtype=np.uint32)
         for batch in batches:
-            keys, sizes = [], []
+            keys, sizes, sketches = [], [], [np.empty(0, dtype=np.int64)]
             for text in batch.column("text").to_pylist():
                 words = word_hashes(text)
                 shingles = shingles_of(words, length)
                 np.add.at(counts, words >> np.uint64(64 - RARITY_BITS), 1)
                 keys.append(_text_key(shingles))
                 sizes.append(len(shingles))
+                sketches.append(_sketch(shingles))
+            lists = pa.FixedSizeListArray.from_arrays(np.concatenate(sketches), SKETCH_LONGS).cast(pa.list_(pa.int64()))
             nothing = pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), *nothing], NAMES)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), lists, *nothing], NAMES)
         parts = [(i, counts[i * SLICE : (i + 1) * SLICE]) for i in range(slots // SLICE)]
         parts = [(i, np.minimum(part, 255).astype(np.uint8).tobytes()) for i, part in parts if part.any()]
-        empty = [pa.nulls(len(parts), kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.int64())]
+        empty = [pa.nulls(len(parts), kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([*empty, pa.array([i for i, _ in parts], pa.int32()), pa.array([part for _, part in parts], pa.binary())], NAMES)
 
-    NAMES = ["id", "row_key", "text_key", "n_shingles", "slice", "counts"]
-    return docs.mapInArrow(summarise, "id long, row_key long, text_key binary, n_shingles long, slice int, counts binary")
+    NAMES = ["id", "row_key", "text_key", "n_shingles", "sketch", "slice", "counts"]
+    return docs.mapInArrow(summarise, "id long, row_key long, text_key binary, n_shingles long, sketch array<long>, slice int, counts binary")
 
 
 def _frequencies(summaries: DataFrame) -> np.ndarray:
@@ -188,12 +205,14 @@ def _may_link(percent: int) -> Column:
     sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
     most_common = F.least(sizes[0] - F.col("rarer"), sizes[1] - F.col("pivot.rarer"))
     radius = 1 - percent / 100 + 1e-9
+    changed = reduce(Column.__add__, [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("pivot.sketch")[i])) for i in range(SKETCH_LONGS)])
     apart = F.abs(F.col("away") - F.col("pivot.away"))
     return (
         (F.col("component") != F.col("pivot.component"))
         & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         & ((100 + percent) * most_common >= percent * (sizes[0] + sizes[1]))
         & (apart.isNull() | (apart <= radius))
+        & ((100 + percent) * changed <= (100 - percent) * (sizes[0] + sizes[1]))
     )
 
 
@@ -202,7 +221,7 @@ def _pivots(blocks: DataFrame, shares: int) -> DataFrame:
 
     The first turn has one share, and passes over blocks of one component.
     """
-    central = F.struct((F.col("rarer") / F.col("n_shingles")).alias("place"), "text_key", "n_shingles", "rarer", "component", "away")
+    central = F.struct((-F.col("shared") / F.col("n_shingles")).alias("place"), "text_key", "n_shingles", "rarer", "component", "away", "sketch")
     found = blocks.groupBy("shingle", _share(shares)).agg(F.min(central).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"))
     return found.where("low != high" if shares == 1 else "true").select("shingle", "share", "pivot")
 
@@ -228,7 +247,7 @@ def _measured(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 def _left_over(blocks: DataFrame, pivots: DataFrame, shares: int, measured: DataFrame | None, links: DataFrame | None) -> DataFrame:
     """Blocks of the next turn: without this turn's pivots and without blocks that are one component by now."""
-    rest = blocks.select("shingle", "text_key", "n_shingles", "rarer", "away", _share(shares)).join(pivots, ["shingle", "share"]).where(F.col("text_key") != F.col("pivot.text_key"))
+    rest = blocks.select(*ENTRY, "away", _share(shares)).join(pivots, ["shingle", "share"]).where(F.col("text_key") != F.col("pivot.text_key"))
     if shares == 1 and measured is not None:
         texts = F.greatest("text_key", "pivot.text_key").alias("a"), F.least("text_key", "pivot.text_key").alias("b")
         distance = measured.select("a", "b", (1 - F.col("common") / F.col("either")).alias("distance"))
@@ -237,7 +256,7 @@ def _left_over(blocks: DataFrame, pivots: DataFrame, shares: int, measured: Data
     if links is not None:
         rest = rest.join(links.select(F.col("src").alias("text_key"), F.col("dst").alias("root")), "text_key", "left")
         component = F.coalesce("root", "text_key")
-    rest = written(rest.select("shingle", "text_key", "n_shingles", "rarer", "away", component.alias("component")), "blocks")
+    rest = written(rest.select(*ENTRY, "away", component.alias("component")), "blocks")
     split = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     return rest.join(split.select("shingle"), "shingle", "left_semi")
 
@@ -278,7 +297,10 @@ def _components(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     summaries = written(_summaries(rows, shingle_words), "summaries")
     documents = summaries.where("text_key is not null")
     entries = _entries(rows, shingle_words, percent, _frequencies(summaries))
-    blocks = written(_shared(entries), "entries").select("*", F.col("text_key").alias("component"), F.lit(None).cast("double").alias("away"))
+    shared = written(_shared(entries), "entries")
+    texts = shared.groupBy("text_key").agg(F.count("*").alias("shared"))
+    sketches = documents.join(texts, "text_key").groupBy("text_key").agg(F.first("shared").alias("shared"), F.first("sketch").alias("sketch"))  # copies have one sketch
+    blocks = written(shared.join(sketches, "text_key"), "blocks").select(*ENTRY, F.col("text_key").alias("component"), F.lit(None).cast("double").alias("away"))
     links, shares = None, 1
     while not (pivots := written(_pivots(blocks, shares), "pivots")).isEmpty():
         pairs, measured = written(_pairs(blocks, pivots, percent), "pairs"), None
