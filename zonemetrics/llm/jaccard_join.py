@@ -93,7 +93,7 @@ def _summaries(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _frequencies(summaries: DataFrame) -> np.ndarray:
-    """The summed table of word frequencies; its size is fixed by ``RARITY_BITS``."""
+    """The summed table of word frequencies, in eighths of a doubling; its size is fixed by ``RARITY_BITS``."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -103,9 +103,9 @@ def _frequencies(summaries: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["slice", "counts"])
 
     slices = summaries.where("slice is not null").select("slice", "counts")
-    table = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+    table = np.zeros(1 << RARITY_BITS, dtype=np.uint8)
     for row in slices.repartition("slice").mapInArrow(add, "slice int, counts binary").toLocalIterator():
-        table[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], dtype=np.int64)
+        table[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.minimum(255, 8 * np.log2(1 + np.frombuffer(row["counts"], dtype=np.int64)))
     return table
 
 
@@ -121,7 +121,7 @@ def _rarest(words: np.ndarray, shingles: np.ndarray, length: int, kept: int, ran
 
 def _entries(docs: DataFrame, length: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """Every text under its rarest shingles: ``shingle, rarer`` (how many of the text's shingles are rarer), ``text_key, n_shingles``."""
-    ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(frequencies, np.iinfo(np.uint32).max).astype(np.uint32))
+    ranks = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()  # copies met again in this task needn't be entered again
