@@ -1,13 +1,14 @@
 """Round trips of token ids, and random access to single ones."""
 
 import os
+from unicodedata import category
 
 import numpy as np
 import pytest
 from odd_rows import no_documents, odd_documents
 from tokenizers import Tokenizer
 
-from zonemetrics.llm.token_files import TokenSegment, encode_ids, read_token_files, write_token_files
+from zonemetrics.llm.token_files import TokenSegment, _WordEncoder, encode_ids, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -33,6 +34,17 @@ def test_files_hold_all_ids_in_order(spark, tmp_path, by_words, segment_tokens):
         place += len(ids)
 
 
+def test_every_character_before_punctuation():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        by_words = _WordEncoder(file.read())
+    tokenizer, step = Tokenizer.from_file(TOKENIZER), 20_000
+    texts = [f"ab{chr(c)}, {chr(c)}. {chr(c)}b!" for c in range(0x110000) if category(chr(c)) not in ("Cn", "Co", "Cs")]
+    for start in range(0, len(texts), step):
+        some = texts[start : start + step]
+        expected = tokenizer.encode_batch(some, add_special_tokens=False)
+        assert [text for text, ids, e in zip(some, by_words(some), expected) if ids.tolist() != e.ids] == []
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(no_documents(spark), str(tmp_path / "tokens"), TOKENIZER, end_id=1)
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []

@@ -16,6 +16,7 @@ from __future__ import annotations
 import string
 import struct
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -139,8 +140,8 @@ class _WordEncoder(_Encoder):
     @staticmethod
     def _parts(piece: str) -> tuple[str, ...]:
         word = piece.rstrip(string.punctuation)
-        # lower-casing these two depends on what follows
-        if word.isalpha() and "\u03a3" not in word and "\u0130" not in word:
+        # lower-casing these two depends on what follows; composing letters can leave a mark that joins the punctuation
+        if word.isalpha() and "\u03a3" not in word and "\u0130" not in word and is_normalized("NFC", word):
             return (word.lower(), piece[len(word) :]) if len(word) < len(piece) else (word.lower(),)
         return (piece,)
 
