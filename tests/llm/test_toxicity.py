@@ -21,8 +21,16 @@ def test_nearest_examples_are_exact():
     for vector in vectors[:60]:
         terms, weights = model.unit(vector)
         every = np.sort(dense[:, terms] @ weights)[::-1]
-        _, cosines = model.nearest(vector)
-        assert np.allclose(cosines, every[: len(cosines)]) and len(cosines) == 15
+        _, cosines = model.nearest(vector, 15)
+        assert np.allclose(cosines, every[: len(cosines)]) and len(cosines) >= 15
+        assert every[len(cosines)] < cosines[-1]
+
+
+def test_equally_near_examples_vote_together():
+    """Forty texts without any term, one in four of them toxic, are all as near to another such text."""
+    toxic = np.array([1.0, 0, 0, 0] * 10)
+    model = ToxicityModel({"a": 1}, np.ones(2), 0.25, list(range(40)), toxic, np.ones(40)).index([Counter()] * 40)
+    assert np.isclose(model.score(Counter())[0], 0.25)
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -31,8 +39,11 @@ def test_held_out_accuracy(spark, data_root):
     model = learn_toxicity(docs, labels.where("doc_id % 4 != 0"))
     rows = score_toxicity(docs.join(labels.where("doc_id % 4 = 0 and toxic is not null"), "doc_id"), model, ["toxic"]).collect()
     right = Counter((r.toxic, r.score >= 0.7) for r in rows)
-    assert right[1, True] >= 0.7 * (right[1, True] + right[1, False])
+    assert right[1, True] >= 0.9 * (right[1, True] + right[1, False])
     assert right[0, False] >= 0.99 * (right[0, True] + right[0, False])
+    for low, high in ((0, 0.5), (0.5, 1.01)):
+        score, toxic = np.mean([(r.score, r.toxic) for r in rows if low <= r.score < high], axis=0)
+        assert abs(score - toxic) < 0.1
 
 
 def test_odd_rows_and_missing_labels(spark):

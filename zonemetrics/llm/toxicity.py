@@ -2,11 +2,13 @@
 
 Texts are compared in the terms that the labels show to go with toxic texts:
 words and word beginnings, so that an unseen ending doesn't hide a known stem.
+Each word counts as its most telling term, and all words together as one more,
+so a text's vector shows how large a part of it such terms are.
 Examples lie in an inverted index whose postings come in blocks with their
 largest weight.  A text's best possible cosine with each block follows from
 these; after the most promising block only blocks that can still hold a nearer
 example are searched, so the neighbours found are exact.  They vote with their
-cosine, and are returned as evidence.
+cosine, equally near ones together, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ from zonemetrics.llm.language_id import plain_word
 #: Labelled documents of each class, about, that examples are drawn from, and terms kept. They bound the index.
 SAMPLE_DOCUMENTS = 5_000
 MOST_TERMS = 4_096
-STEM_LENGTHS = (4, 5, 6, 7, 8)
-NEIGHBOURS = 15
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+NEIGHBOURS = 5
 BLOCK_EXAMPLES = 512
-#: Number of a term that every text has once. One weak sign in a text then leaves it near the texts without any.
+#: Number of the term that every word counts as. One weak sign in a long text then leaves it near the texts without any.
 EVERY_TEXT = 0
 #: Cosine's worth of the labels' overall rate in every vote.
 PRIOR_WEIGHT = 0.5
@@ -50,7 +52,7 @@ def word_terms(word: str) -> list[str]:
 
 
 class _Terms(dict):
-    """Terms in each word asked for; with ``known``, the numbers of those in it."""
+    """Terms in each word asked for; with ``known``, where terms are numbered from the most telling one, the number of its first."""
 
     def __init__(self, known: dict[str, int] | None):
         self.known = known
@@ -63,15 +65,19 @@ class _Terms(dict):
         if self.known is None:
             found = tuple(word_terms(word))
         elif plain_word(word)[: STEM_LENGTHS[0]] in self.heads:
-            found = tuple([self.known[t] for t in word_terms(word) if t in self.known])
+            found = tuple(sorted([self.known[t] for t in word_terms(word) if t in self.known])[:1])
         else:
             found = ()
         self[word] = found
         return found
 
     def of(self, text: str | None) -> Counter:
-        """Counts of the terms in a text."""
-        return Counter(term for terms in filter(None, map(self.__getitem__, text.lower().split())) for term in terms) if text else Counter()
+        """Counts of the terms in a text; with ``known``, also of its words, if it has any term."""
+        words = text.lower().split() if text else []
+        counts = Counter(term for terms in filter(None, map(self.__getitem__, words)) for term in terms)
+        if counts and self.known is not None:
+            counts[EVERY_TEXT] = len(words)
+        return counts
 
 
 @dataclass
@@ -88,7 +94,8 @@ class ToxicityModel:
     def index(self, vectors: Sequence[Counter[int]]) -> ToxicityModel:
         """Enter the examples' term counts, texts with the same main term side by side."""
         units = [self.unit(v) for v in vectors]
-        order = sorted(range(len(units)), key=lambda i: (int(units[i][0][units[i][1].argmax()]), len(units[i][0])))
+        main = [int(terms[1 + weights[1:].argmax()]) if len(terms) > 1 else EVERY_TEXT for terms, weights in units]
+        order = sorted(range(len(units)), key=lambda i: (main[i], len(units[i][0])))
         self.ids, self.toxic, self.weight = [self.ids[i] for i in order], self.toxic[order], self.weight[order]
         places = np.concatenate([np.full(len(units[i][0]), at) for at, i in enumerate(order)] or [np.empty(0, int)]).astype(np.int64)
         terms = np.concatenate([units[i][0] for i in order] or [np.empty(0, int)]).astype(np.int64)
@@ -104,20 +111,21 @@ class ToxicityModel:
         return self
 
     def unit(self, counts: Counter[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and their TF-IDF weights, scaled to length 1."""
-        terms = np.array([EVERY_TEXT, *counts])
-        weights = (1 + np.log(np.array([1, *counts.values()]))) * self.idf[terms]
+        """Terms, ``EVERY_TEXT`` first, and their TF-IDF weights, scaled to length 1."""
+        counts = {EVERY_TEXT: 1} | counts
+        terms = np.array([*counts])
+        weights = np.array([*counts.values()]) * self.idf[terms]
         return terms, weights / np.linalg.norm(weights)
 
     def nearest(self, counts: Counter[int], most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the nearest examples and their cosines, largest first; equally near ones in the order of their places."""
+        """Places of the nearest examples and their cosines, largest first; more than ``most`` if others are as near as the last."""
         terms, weights = self.unit(counts)
         if not self.ids:
             return np.empty(0, dtype=np.int64), np.empty(0)
         bounds = weights @ self.largest[terms]
         first = int(bounds.argmax())
         found, cosines = self._best(terms, weights, first, first + 1, most)
-        others = np.flatnonzero(bounds >= (cosines[-1] - 1e-12 if len(found) == most else 0))
+        others = np.flatnonzero(bounds >= (cosines[-1] - 1e-12 if len(found) >= most else 0))
         if len(others) > 1 or others[0] != first:  # one stretch of blocks holds all that can be nearer
             low, high = min(first, others[0]), max(first, others[-1]) + 1
             found, cosines = self._best(terms, weights, int(low), int(high), most)
@@ -130,8 +138,8 @@ class ToxicityModel:
         places = np.concatenate([self.places[span] for span in spans]) - low * BLOCK_EXAMPLES
         sums = np.bincount(places, np.concatenate([weight * self.values[span] for weight, span in zip(weights.tolist(), spans)]))
         least = np.partition(sums, -most)[-most] if len(sums) > most else 0
-        own = np.flatnonzero(sums >= least)
-        best = own[np.lexsort((own, -sums[own]))[:most]]
+        own = np.flatnonzero(sums >= least - 1e-12)
+        best = own[np.lexsort((own, -sums[own]))]
         return best + low * BLOCK_EXAMPLES, sums[best]
 
     def score(self, counts: Counter[int]) -> tuple[float, list[int]]:
@@ -223,7 +231,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     terms = {row["term"]: i for i, row in enumerate(best, 1)}
     documents, frequencies = _document_frequencies(docs, terms, text_col)
     idf = np.log((documents + 1) / (frequencies + 1)) + 1
-    idf[EVERY_TEXT] = np.median(idf[1:]) if terms else 1
+    idf[EVERY_TEXT] = 1
     model = ToxicityModel(terms, idf, rate)
     return _with_examples(model, texts, {c: sizes[c] / seen[c] for c in (0, 1)})
 
