@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 from odd_rows import no_documents, odd_documents
@@ -22,6 +23,16 @@ def test_trie_keeps_smallest_owner_and_counts():
     assert list(trie.drain()) == []
 
 
+def test_size_covers_the_memory_of_short_texts():
+    trie = Trie()
+    tracemalloc.start()
+    for i in range(20_000):
+        trie.insert(hashlib.md5(str(i).encode()).digest(), (-16, False, i))
+    taken, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert taken < 1.5 * trie.size
+
+
 def test_groups(spark):
     docs = odd_documents(spark)
     groups = defaultdict(list)

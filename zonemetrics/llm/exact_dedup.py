@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of text that a task's trie holds before it hands on its subtrees.
-TRIE_BYTES = 64 << 20
+#: Bytes that a task's trie takes, about, before it hands on its subtrees, and those of one node without its text.
+TRIE_BYTES = 128 << 20
+NODE_BYTES = 500
 #: Bytes of text in one outgoing batch.
 BATCH_BYTES = 8 << 20
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -58,11 +59,12 @@ class Trie:
             child = node.children.get(rest[0])
             if child is None:
                 node.children[rest[0]] = _Node(rest, owner, copies)
-                self.size += len(rest)
+                self.size += len(rest) + NODE_BYTES
                 return
             shared = _common(child.label, rest)
             if shared < len(child.label):
                 upper = _Node(child.label[:shared])
+                self.size += NODE_BYTES
                 child.label = child.label[shared:]
                 upper.children[child.label[0]] = child
                 node.children[rest[0]] = child = upper
