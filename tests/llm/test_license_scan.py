@@ -32,6 +32,10 @@ def test_licences_are_told_apart_by_name_and_version():
         "Licensed under the ISC License": ["ISC"],
         "Licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
         "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "Available under the terms of the MIT License.": ["MIT"],
+        "License: MIT": ["MIT"],
+        "Licensed under Apache-2.0": ["Apache-2.0"],
+        "License: unknown": [],
         "Licensed under the Example License": [],
         "Licensed under the Apache License, Version 7.5": [],
     }

@@ -45,7 +45,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-_OPENINGS = "Licensed under", "Released under", "Distributed under", "This work is licensed under"
+_OPENINGS = "Licensed under", "Released under", "Distributed under", "This work is licensed under", "Available under the terms of", "Distributed under the terms of"
 
 
 def _short_notices() -> list[tuple[str, str]]:
@@ -63,7 +63,8 @@ def _short_notices() -> list[tuple[str, str]]:
             named += [(license_id, f"CC {kind} {version}"), (license_id, f"a Creative Commons {name} {version}{port} License")]
     named.append(("CC0-1.0", "CC0 1.0"))
     tags = {(license_id, f"SPDX-License-Identifier: {license_id}{end}") for license_id, _ in named for end in (("", "-only", "-or-later") if "GPL-" in license_id else ("",))}
-    return [(license_id, f"{opening} {name}.") for license_id, name in named for opening in _OPENINGS] + sorted(tags)
+    short = {(license_id, f"{opening} {license_id}") for license_id, _ in named for opening in ("License:", "Licensed under", "Released under")}
+    return [(license_id, f"{opening} {name}.") for license_id, name in named for opening in _OPENINGS] + sorted(tags | short)
 
 
 NOTICES = [
