@@ -67,11 +67,12 @@ def test_shared_passages(spark):
     assert all(found[i].replace(short + "\n", "") == expected[i].replace(short + "\n", "") for i in expected)
 
 
-def test_short_lines_are_deleted_too(spark):
-    """Made-up documents that share one short line and nothing else."""
-    rows = [(i, f"own words {i}\nAll rights reserved.\nmore own words {i}") for i in range(20)]
+def test_only_lone_short_lines_stay(spark):
+    """Made-up documents that share a longer line, a short line by itself, and short lines that follow each other."""
+    long, alone, poem = "This page was last changed yesterday.", "And.", "To sea.\nTo sail.\nAnd home."
+    rows = [(i, f"own {i}\n{long}\nown words {i}\n{alone}\nmore {i}\n{poem}\nend {i}") for i in range(20)]
     found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {i: text if i == 0 else text.replace("All rights reserved.\n", "") for i, text in rows}
+    assert found == {i: text if i == 0 else text.replace(f"{long}\n", "").replace(f"{poem}\n", "") for i, text in rows}
 
 
 def test_odd_rows_and_empty_table(spark):

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from zonemetrics.session import written
 
-#: Words that a common passage must have to be deleted: one, as a line that many documents hold is a repeat however short it is.
-BLOCK_WORDS = 1
+#: Words that a common passage must have to be deleted; shorter lines, such as "And.", meet by chance and stay unless their neighbours are common too.
+BLOCK_WORDS = 5
 
 
 def shortest_runs(words: Sequence[int], least: int) -> list[tuple[int, int]]:
