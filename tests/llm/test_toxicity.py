@@ -11,7 +11,8 @@ from zonemetrics.llm.toxicity import ToxicityModel, learn_toxicity, score_toxici
 
 def test_nearest_examples_are_exact():
     rng = random.Random(4)
-    vectors = [Counter(rng.choices(range(1, 40), k=rng.randrange(12))) for _ in range(700)]
+    vectors = [Counter({i % 39 + 1: 1 + i // 39}) + Counter(rng.choices(range(1, 40), k=1 + rng.randrange(12))) for i in range(700)]
+    assert len({tuple(sorted(v.items())) for v in vectors}) == 700
     model = ToxicityModel({str(i): i for i in range(1, 40)}, np.linspace(1, 5, 40), 0.1, list(range(700)), np.zeros(700), np.ones(700))
     dense = np.zeros((700, 40))
     for row, vector in enumerate(vectors):

@@ -82,21 +82,28 @@ class _Terms(dict):
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples in a block-max index over the selected terms."""
+    """Labelled examples in a block-max index over the selected terms; those of equal term counts are one entry."""
 
     terms: dict[str, int]
     idf: np.ndarray
     rate: float
-    ids: list[int] = field(default_factory=list)
+    ids: list[int | tuple[int, ...]] = field(default_factory=list)
     toxic: np.ndarray = field(default_factory=lambda: np.empty(0))
     weight: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     def index(self, vectors: Sequence[Counter[int]]) -> ToxicityModel:
         """Enter the examples' term counts, texts with the same main term side by side."""
-        units = [self.unit(v) for v in vectors]
+        alike: dict[tuple, list[int]] = {}
+        for i, vector in enumerate(vectors):
+            alike.setdefault(tuple(sorted(vector.items())), []).append(i)
+        groups = [*alike.values()]
+        units = [self.unit(vectors[group[0]]) for group in groups]
+        toxic = np.array([np.average(self.toxic[group], weights=self.weight[group]) for group in groups])
+        self.ids, self.toxic, self.weight = [tuple(self.ids[i] for i in group[:3]) for group in groups], toxic, np.array([self.weight[group].sum() for group in groups])
         main = [int(terms[1 + weights[1:].argmax()]) if len(terms) > 1 else EVERY_TEXT for terms, weights in units]
         order = sorted(range(len(units)), key=lambda i: (main[i], len(units[i][0])))
         self.ids, self.toxic, self.weight = [self.ids[i] for i in order], self.toxic[order], self.weight[order]
+        self.examples = np.array([len(groups[i]) for i in order])
         places = np.concatenate([np.full(len(units[i][0]), at) for at, i in enumerate(order)] or [np.empty(0, int)]).astype(np.int64)
         terms = np.concatenate([units[i][0] for i in order] or [np.empty(0, int)]).astype(np.int64)
         values = np.concatenate([units[i][1] for i in order] or [np.empty(0)])
@@ -118,7 +125,7 @@ class ToxicityModel:
         return terms, weights / np.linalg.norm(weights)
 
     def nearest(self, counts: Counter[int], most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the nearest examples and their cosines, largest first; more than ``most`` if others are as near as the last."""
+        """Places of the nearest entries and their cosines, largest first; more than ``most`` if others are as near as the last."""
         terms, weights = self.unit(counts)
         if not self.ids:
             return np.empty(0, dtype=np.int64), np.empty(0)
@@ -145,9 +152,13 @@ class ToxicityModel:
     def score(self, counts: Counter[int]) -> tuple[float, list[int]]:
         """Probability of label 1, and the ids of the three nearest examples."""
         found, cosines = self.nearest(counts)
+        if len(found):
+            enough = min(int(np.searchsorted(self.examples[found].cumsum(), NEIGHBOURS)), len(found) - 1)
+            near = cosines >= cosines[enough] - 1e-12
+            found, cosines = found[near], cosines[near]
         votes = cosines * self.weight[found]
         score = (votes @ self.toxic[found] + PRIOR_WEIGHT * self.rate) / (votes.sum() + PRIOR_WEIGHT)
-        return float(score), [self.ids[i] for i in found[:3]]
+        return float(score), [example for i in found[:3] for example in self.ids[i]][:3]
 
 
 def _surprise(toxic: Column, clean: Column, toxic_texts: int, clean_texts: int) -> Column:
