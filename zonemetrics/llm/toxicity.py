@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ EVERY_TEXT = 0
 PRIOR_WEIGHT = 0.5
 #: Terms that chance alone may select, about.
 CHANCE_TERMS = 3
+#: Words in the runs by which near copies among the labelled texts are known, and tasks that these texts are dealt over.
+SKETCH_WORDS = 3
+SAMPLE_TASKS = 64
+#: How many times as common a term must be in toxic texts. Words of a language that toxic texts happen to favour stay below.
+LEAST_LIFT = 4
 #: Words whose terms one task keeps at a time; without a selection of terms each word has several.
 REMEMBERED_WORDS = 150_000
 REMEMBERED_UNSELECTED = 40_000
@@ -172,6 +178,25 @@ def _surprise(toxic: Column, clean: Column, toxic_texts: int, clean_texts: int)
     return 2 * (part(toxic, toxic_texts, rate) + part(clean, clean_texts, rate))
 
 
+def text_sketch(text: str | None) -> int:
+    """Smallest hash of the text's runs of words. Near copies mostly share it; unlike texts don't."""
+    words = (text or "").lower().split()
+    runs = [" ".join(words[i : i + SKETCH_WORDS]) for i in range(max(1, len(words) - SKETCH_WORDS + 1))]
+    return min(map(xxhash.xxh64_intdigest, runs)) - (1 << 63)
+
+
+def _with_sketches(texts: DataFrame) -> DataFrame:
+    """Labelled texts with ``sketch``, dealt evenly over tasks."""
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [text_sketch(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], [*batch.schema.names, "sketch"])
+
+    dealt = texts.repartition(SAMPLE_TASKS, "id").dropDuplicates(["id"]).select("id", "toxic", "text")
+    return dealt.mapInArrow(sketches, "id long, toxic int, text string, sketch long")
+
+
 def _term_counts(texts: DataFrame) -> DataFrame:
     """In how many texts of each class every term occurs: ``term, toxic, clean``."""
 
@@ -218,7 +243,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """A model from the documents whose ids have a label (1 toxic, 0 not).
 
     About ``SAMPLE_DOCUMENTS`` labels of each class are used, chosen by a hash of
-    their ids; terms are weighted by their frequency in all of ``docs``.  Ids
+    their ids.  Terms are chosen by unlike texts, near copies counting once, and weighted by their frequency in all of ``docs``.  Ids
     labelled twice count as toxic if one label says so.  Null labels, and labels
     without a document, teach nothing.
     """
@@ -227,18 +252,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     size = F.when(F.col("toxic") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
     drawn = own.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * size < (SAMPLE_DOCUMENTS << 20))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
-    texts = texts.dropDuplicates(["id"]).persist()
+    texts = _with_sketches(texts).persist()
     seen = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     rate = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if not seen.get(0) or not seen.get(1):
         texts.unpersist()
         return ToxicityModel({}, np.ones(1), rate)
-    counts = _term_counts(texts).where("toxic > 1").persist()  # one text proves nothing
+    # a text copied a thousand times would make all its words look telling
+    unlike = texts.dropDuplicates(["sketch", "toxic"]).repartition(SAMPLE_TASKS, "id").persist()
+    different = {row["toxic"]: row["count"] for row in unlike.groupBy("toxic").count().collect()}
+    counts = _term_counts(unlike).where("toxic > 1").persist()  # one text proves nothing
     threshold = 2 * math.log(max(2, counts.count() / CHANCE_TERMS))
-    more_toxic = F.col("toxic") * seen[0] > F.col("clean") * seen[1]
-    selected = counts.where(more_toxic).select("term", _surprise(F.col("toxic"), F.col("clean"), seen[1], seen[0]).alias("surprise"))
+    more_toxic = F.col("toxic") * different[0] > LEAST_LIFT * F.col("clean") * different[1]
+    selected = counts.where(more_toxic).select("term", _surprise(F.col("toxic"), F.col("clean"), different[1], different[0]).alias("surprise"))
     best = selected.where(F.col("surprise") > threshold).orderBy(F.desc("surprise"), "term").limit(MOST_TERMS).collect()
     counts.unpersist()
+    unlike.unpersist()
     terms = {row["term"]: i for i, row in enumerate(best, 1)}
     documents, frequencies = _document_frequencies(docs, terms, text_col)
     idf = np.log((documents + 1) / (frequencies + 1)) + 1
