@@ -17,11 +17,11 @@ from zonemetrics.sinks.reports import exists, hadoop_path, rename_onto
 POINTER = "CURRENT"
 
 
-def replace_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+def replace_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], partition_by: tuple[str, ...] = ()) -> None:
     """Make these the current tables below ``root``.  They may read the tables they replace."""
     version = f"version-{uuid.uuid4().hex}"
     for name, table in tables.items():
-        table.write.parquet(f"{root.rstrip('/')}/{version}/{name}")
+        table.write.partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/{version}/{name}")
     _, _, pointer, fs = hadoop_path(spark, f"{root.rstrip('/')}/{version}/{POINTER}")
     out = fs.create(pointer)
     out.write(bytearray(version.encode()))
