@@ -34,6 +34,17 @@ def test_equally_near_examples_vote_together():
     assert np.isclose(model.score(Counter())[0], 0.25)
 
 
+def test_words_of_a_copied_text_are_not_telling(spark):
+    """Made-up texts: one toxic text has 80 near copies, and all toxic texts share one rude word."""
+    rng = random.Random(8)
+    plain = lambda n: " ".join(f"{rng.choice('bcdfg')}{rng.randrange(10**5)}" for _ in range(n))
+    copied = plain(60)
+    texts = [(f"{copied} blockhead {plain(1)}", 1) for _ in range(80)] + [(f"{plain(60)} blockhead", 1) for _ in range(40)] + [(plain(60), 0) for _ in range(200)]
+    rows = spark.createDataFrame([(i, text, toxic) for i, (text, toxic) in enumerate(texts)], "doc_id long, text string, toxic int")
+    terms = learn_toxicity(rows, rows.select("doc_id", "toxic")).terms
+    assert "blockhead" in terms and not set(copied.split()) & set(terms)
+
+
 def test_held_out_accuracy(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
