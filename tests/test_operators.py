@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from zonemetrics.functions.geometry import crs_of, geometry_from_geojson, make_point, polygon_area, with_crs
 from zonemetrics.operators import metrics as M
 from zonemetrics.operators import snapshots as S
+from zonemetrics.operators import spatial_join as sj
 
 
 def test_geojson_and_area(spark):
@@ -27,6 +28,14 @@ def test_make_point_and_crs(spark):
     assert df.select(make_point().alias("p")).first().p.asDict() == {"x": 1.5, "y": -2.0}
 
 
+def test_index_has_no_more_partitions_than_its_size_needs(spark, small_tables):
+    cells = sj.build_index(spark.read.parquet(f"{small_tables}/zones.parquet"), 5.0).cells
+    dealt = cells.repartition(40)
+    packed = sj._packed(sj.ZoneIndex(dealt.persist(), 5.0, entries=100, edges=100)).cells
+    assert (cells.rdd.getNumPartitions(), packed.rdd.getNumPartitions()) == (1, 1)
+    assert packed.count() == cells.count() > 0
+
+
 def test_merge_counts(spark):
     parts = spark.createDataFrame([("a", 1, 2), ("b", 1, 3), ("a", 2, 5)], "f string, zone_id int, n long")
     got = {r.zone_id: r.n for r in M.merge_counts(parts, ["zone_id"], ["n"]).collect()}
