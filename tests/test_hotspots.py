@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from zonemetrics.plans import hotspots as H
 from zonemetrics.plans.hotspots import hotspots
 
 
@@ -51,3 +54,18 @@ def test_dense_cluster_uses_whole_subcells_correctly(spark):
     df = spark.createDataFrame(pts, "lon double, lat double")
     got = {(r.lon, r.lat): ((r.cluster_lon, r.cluster_lat), r.neighbours) for r in hotspots(df, 0.05, 25).collect()}
     assert got == brute(pts, 0.05, 25) and len(got) > 300
+
+
+@pytest.mark.parametrize("crowded", [H.CROWDED, 20])
+def test_locations_are_sent_to_few_tiles(spark, monkeypatch, crowded):
+    monkeypatch.setattr(H, "CROWDED", crowded)
+    monkeypatch.setattr(H, "PAIRS", 50)
+    rnd = random.Random(5)
+    # made-up locations on both sides of tile borders, many of them exactly a radius apart
+    pts = [(round(rnd.uniform(-0.5, 0.5), 2), round(rnd.uniform(-0.2, 0.2), 2)) for _ in range(400)]
+    df = spark.createDataFrame(pts, "lon double, lat double").selectExpr("lon + 0.0 AS lon", "lat + 0.0 AS lat")
+    got = {(r.lon, r.lat): ((r.cluster_lon, r.cluster_lat), r.neighbours) for r in hotspots(df, 0.05, 8).collect()}
+    assert got == brute([(x + 0.0, y + 0.0) for x, y in pts], 0.05, 8) and got
+    places = H.weighted_points(df)
+    tiles = H._in_tiles(places, 0.05).count()
+    assert tiles.selectExpr("sum(count)").first()[0] <= 2 * places.count()

@@ -2,18 +2,23 @@
 
 Repeated rows at one location are first collapsed into one weighted point, so
 a location holding a large share of all rows is a single row from then on.
-Neighbour rows are counted from sub-cell totals, checking individual
-locations only in sub-cells that cross a location's radius; clusters are
-connected components of sub-cells holding core locations within ``eps``.
+Locations are compared within tiles, which also get copies of what lies within
+``eps`` of them; clusters are connected components of sub-cells holding core
+locations within ``eps``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from zonemetrics.operators.graph import connected_components
 from zonemetrics.plans import inputs
+from zonemetrics.session import written
 from zonemetrics.sources.points import in_range
 
 EPS = 0.05
@@ -27,10 +32,15 @@ def weighted_points(points: DataFrame) -> DataFrame:
 
 
 SUBDIVISIONS = 2
-# Sub-cell edges are widened by this much when deciding that a sub-cell lies
-# wholly inside or outside a radius, so rounding in the cell numbers can only
-# send a sub-cell to the exact test, never misclassify it.
+# Ranges are widened by this much, and those taken without a test narrowed, so
+# rounding can only send a location to the exact test, never misclassify it.
 MARGIN = 1e-9
+#: Side of a small tile in radii; so many of them in each direction are one tile unless it has more locations than ``CROWDED``.
+SMALL_TILE_RADII = 8
+TILE_PARTS = 8
+CROWDED = 100_000
+#: Pairs of locations compared at a time.
+PAIRS = 2_000_000
 
 
 def _with_subcell(df: DataFrame, side: float) -> DataFrame:
@@ -38,60 +48,89 @@ def _with_subcell(df: DataFrame, side: float) -> DataFrame:
     return df.withColumn("sx", F.floor(F.col("lon") / s)).withColumn("sy", F.floor(F.col("lat") / s))
 
 
-def _probes(points: DataFrame, reach: int) -> DataFrame:
-    """Each point with every sub-cell key within ``reach`` sub-cells of its own."""
-    offsets = F.array(
-        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]
-    )
-    return points.select("*", F.explode(offsets).alias("_o")).select(
-        *[c for c in points.columns if c not in ("sx", "sy")],
-        (F.col("sx") + F.col("_o.dx")).alias("qx"),
-        (F.col("sy") + F.col("_o.dy")).alias("qy"),
-    )
+def _in_tiles(points: DataFrame, eps: float) -> GroupedData:
+    """Locations by tile: its own (``own``) and copies of all others within ``eps`` of it."""
+
+    def cell(value: Column) -> Column:
+        return F.floor(value / F.lit(eps * SMALL_TILE_RADII))
+
+    def tile(number: Column) -> Column:
+        return F.floor(number / TILE_PARTS)
 
+    x, y, reach = F.col("lon"), F.col("lat"), eps + MARGIN
+    # at most one row for every ``CROWDED`` locations
+    counts = points.groupBy(tile(cell(x)).alias("tx"), tile(cell(y)).alias("ty")).count()
+    crowded = F.broadcast(counts.where(F.col("count") > CROWDED).select("tx", "ty", F.lit(True).alias("crowded")))
+    copies = points.select("*", F.explode(F.sequence(tile(cell(x - reach)), tile(cell(x + reach)))).alias("tx"))
+    copies = copies.select("*", F.explode(F.sequence(tile(cell(y - reach)), tile(cell(y + reach)))).alias("ty")).join(crowded, ["tx", "ty"], "left")
 
-def _classify(side: float, eps: float):
-    """Columns telling whether sub-cell (qx, qy) lies wholly within, or wholly beyond, ``eps`` of (lon, lat)."""
-    s, m = F.lit(side), F.lit(MARGIN)
-    x0, x1 = F.col("qx") * s - m, (F.col("qx") + 1) * s + m
-    y0, y1 = F.col("qy") * s - m, (F.col("qy") + 1) * s + m
-    x, y = F.col("lon"), F.col("lat")
-    near_dx = F.greatest(F.lit(0.0), x0 - x, x - x1)
-    near_dy = F.greatest(F.lit(0.0), y0 - y, y - y1)
-    far_dx = F.greatest(F.abs(x - x0), F.abs(x - x1))
-    far_dy = F.greatest(F.abs(y - y0), F.abs(y - y1))
-    e2 = F.lit(eps * eps)
-    return (far_dx * far_dx + far_dy * far_dy <= e2), (near_dx * near_dx + near_dy * near_dy > e2)
+    def parts(value: Column, number: str) -> Column:
+        first = F.col(number) * TILE_PARTS
+        within = F.sequence(F.greatest(cell(value - reach), first), F.least(cell(value + reach), first + TILE_PARTS - 1))
+        return F.explode(F.when(F.col("crowded"), within).otherwise(F.array(F.lit(None).cast("long"))))
 
+    copies = copies.select("*", parts(x, "tx").alias("px")).select("*", parts(y, "ty").alias("py"))
+    in_part = F.coalesce((F.col("px") == cell(x)) & (F.col("py") == cell(y)), F.lit(True))
+    own = (F.col("tx") == tile(cell(x))) & (F.col("ty") == tile(cell(y))) & in_part
+    return copies.select(*points.columns, own.alias("own"), "tx", "ty", "px", "py").groupBy("tx", "ty", "px", "py")
 
-def _within(eps: float) -> F.Column:
-    return (F.col("lon") - F.col("q_lon")) ** 2 + (F.col("lat") - F.col("q_lat")) ** 2 <= F.lit(eps * eps)
+
+def _expanded(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from ``first`` up to ``end`` with the row it belongs to."""
+    sizes = np.maximum(end - first, 0)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    return rows, np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[rows]
+
+
+def _near(x: np.ndarray, y: np.ndarray, own: np.ndarray, eps: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """What lies within ``eps`` of the ``own`` locations, for locations sorted by column of sub-cells, then ``y``.
+
+    Yields ``at, first, end, one, other``: all from ``first`` up to ``end`` are
+    near the location ``at``, and so is ``other`` to ``one``.  Only the ends of a
+    column's stretch are compared one by one.
+    """
+    side = eps / SUBDIVISIONS
+    column = np.floor(x / side)
+    key = (column - column[0]) * 1000 + y  # latitudes span less than 1000
+    for step in range(-SUBDIVISIONS - 1, SUBDIVISIONS + 2):
+        left = (column[own] + step) * side
+        nearest = np.maximum(0, np.maximum(left - x[own], x[own] - left - side) - MARGIN)
+        farthest = np.maximum(np.abs(x[own] - left), np.abs(x[own] - left - side)) + MARGIN
+        base = key[own] + step * 1000
+        outer = np.sqrt(np.maximum(eps * eps - nearest**2, 0)) + MARGIN
+        inner = np.sqrt(np.maximum(eps * eps - farthest**2, 0)) - MARGIN
+        low, high = np.searchsorted(key, base - outer), np.searchsorted(key, base + outer, "right")
+        first = np.where(inner > 0, np.searchsorted(key, base - inner), high)
+        end = np.where(inner > 0, np.searchsorted(key, base + inner, "right"), high)
+        turn = np.cumsum(first - low + high - end) // PAIRS
+        for rows in np.split(np.arange(len(own)), np.flatnonzero(np.diff(turn)) + 1):
+            before, after = _expanded(low[rows], first[rows]), _expanded(end[rows], high[rows])
+            one, other = own[rows][np.concatenate([before[0], after[0]])], np.concatenate([before[1], after[1]])
+            near = (x[one] - x[other]) ** 2 + (y[one] - y[other]) ** 2 <= eps * eps
+            yield own[rows], first[rows], end[rows], one[near], other[near]
+
+
+def _by_column(tile: pd.DataFrame, side: float) -> pd.DataFrame:
+    return tile.iloc[np.lexsort((tile["lat"], np.floor(tile["lon"] / side)))]
 
 
 def neighbour_weights(pts: DataFrame, eps: float) -> DataFrame:
     """Rows within ``eps`` of every distinct location (its own rows included).
 
-    Locations are summarised per sub-cell of side ``eps / SUBDIVISIONS``.  A
-    sub-cell wholly inside the radius adds its total weight, one wholly
-    outside adds nothing, and only sub-cells crossing the circle are checked
-    location by location, so a dense area never becomes all its pairs.
+    Every location is sent to its tile and the few tiles within ``eps``, so what
+    is moved grows with the locations and not with their neighbours.
     """
-    side = eps / SUBDIVISIONS
-    cells = _with_subcell(pts, side)
-    totals = cells.groupBy(F.col("sx").alias("qx"), F.col("sy").alias("qy")).agg(F.sum("w").alias("qw"))
-    probes = _probes(cells.select("lon", "lat", "sx", "sy"), SUBDIVISIONS + 1).join(totals, ["qx", "qy"])
-    inside, outside = _classify(side, eps)
-    probes = probes.withColumn("_in", inside).withColumn("_out", outside).persist()
-    whole = probes.where(F.col("_in")).groupBy("lon", "lat").agg(F.sum("qw").alias("n_whole"))
-    partial = probes.where(~F.col("_in") & ~F.col("_out")).select("lon", "lat", "qx", "qy")
-    others = cells.select(F.col("sx").alias("qx"), F.col("sy").alias("qy"), F.col("lon").alias("q_lon"), F.col("lat").alias("q_lat"), "w")
-    exact = partial.join(others, ["qx", "qy"]).where(_within(eps)).groupBy("lon", "lat").agg(F.sum("w").alias("n_exact"))
-    return (
-        pts.select("lon", "lat")
-        .join(whole, ["lon", "lat"], "left")
-        .join(exact, ["lon", "lat"], "left")
-        .select("lon", "lat", (F.coalesce("n_whole", F.lit(0)) + F.coalesce("n_exact", F.lit(0))).alias("neighbours"))
-    )
+
+    def count(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = _by_column(tile, eps / SUBDIVISIONS)
+        weights, found = tile["w"].to_numpy(), np.zeros(len(tile), dtype=np.int64)
+        total = np.concatenate([[0], np.cumsum(weights)])
+        for at, first, end, one, other in _near(tile["lon"].to_numpy(), tile["lat"].to_numpy(), np.flatnonzero(tile["own"]), eps):
+            found[at] += total[end] - total[first]
+            np.add.at(found, one, weights[other])
+        return tile.assign(neighbours=found).loc[tile["own"], ["lon", "lat", "neighbours"]]
+
+    return _in_tiles(pts.select("lon", "lat", "w"), eps).applyInPandas(count, "lon double, lat double, neighbours long")
 
 
 def core_links(core: DataFrame, eps: float) -> DataFrame:
@@ -101,21 +140,21 @@ def core_links(core: DataFrame, eps: float) -> DataFrame:
     locations of one sub-cell are linked, so each becomes one vertex.
     """
     side = eps / SUBDIVISIONS
-    cells = _with_subcell(core, side)
-    core_cells = cells.select(F.col("sx").alias("qx"), F.col("sy").alias("qy")).distinct()
-    probes = _probes(cells.select("lon", "lat", "sx", "sy").withColumn("ax", F.col("sx")).withColumn("ay", F.col("sy")), SUBDIVISIONS + 1)
-    probes = probes.join(core_cells, ["qx", "qy"])
-    inside, outside = _classify(side, eps)
-    probes = probes.withColumn("_in", inside).withColumn("_out", outside)
-    sure = probes.where(F.col("_in")).select("ax", "ay", "qx", "qy")
-    others = cells.select(F.col("sx").alias("qx"), F.col("sy").alias("qy"), F.col("lon").alias("q_lon"), F.col("lat").alias("q_lat"))
-    checked = (
-        probes.where(~F.col("_in") & ~F.col("_out"))
-        .join(others, ["qx", "qy"])
-        .where(_within(eps))
-        .select("ax", "ay", "qx", "qy")
-    )
-    links = sure.unionByName(checked).distinct()
+
+    def link(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = _by_column(tile, side)
+        cells = tile[["sx", "sy"]].to_numpy()
+        number = np.concatenate([[0], np.cumsum((np.diff(cells, axis=0) != 0).any(axis=1))])  # sub-cells in the same order
+        cells, links = cells[np.flatnonzero(np.diff(number, prepend=-1))], [np.empty((0, 2), dtype=np.int64)]
+        for at, first, end, one, other in _near(tile["lon"].to_numpy(), tile["lat"].to_numpy(), np.flatnonzero(tile["own"]), eps):
+            at, first, end = (v[end > first] for v in (at, first, end))
+            rows, reached = _expanded(number[first], number[end - 1] + 1)
+            pairs = np.concatenate([np.stack([number[at][rows], reached], 1), np.stack([number[one], number[other]], 1)])
+            links.append(np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0))
+        src, dst = np.unique(np.concatenate(links), axis=0).T
+        return pd.DataFrame({"ax": cells[src, 0], "ay": cells[src, 1], "qx": cells[dst, 0], "qy": cells[dst, 1]})
+
+    links = _in_tiles(_with_subcell(core.select("lon", "lat"), side), eps).applyInPandas(link, "ax long, ay long, qx long, qy long")
     return links.select(
         F.struct(F.col("ax").alias("x"), F.col("ay").alias("y")).alias("src"),
         F.struct(F.col("qx").alias("x"), F.col("qy").alias("y")).alias("dst"),
@@ -125,7 +164,7 @@ def core_links(core: DataFrame, eps: float) -> DataFrame:
 def hotspots(points: DataFrame, eps: float = EPS, min_rows: int = MIN_ROWS) -> DataFrame:
     """One row per core location: its cluster's smallest (lon, lat) core location and its neighbour rows."""
     pts = weighted_points(points).persist()
-    core = neighbour_weights(pts, eps).where(F.col("neighbours") >= min_rows).persist()
+    core = written(neighbour_weights(pts, eps).where(F.col("neighbours") >= min_rows), "core")
     side = eps / SUBDIVISIONS
     core_cells = _with_subcell(core, side).select(
         "lon", "lat", "neighbours", F.struct(F.col("sx").alias("x"), F.col("sy").alias("y")).alias("cell")
