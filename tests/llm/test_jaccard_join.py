@@ -3,9 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 from odd_rows import no_documents, odd_documents
 
 from zonemetrics.llm.jaccard_join import jaccard_components, without_near_copies
+from zonemetrics.session import BATCH_ROWS
 
 
 def _set(text, length):
@@ -80,3 +82,19 @@ def test_one_document_of_each_component_stays(spark):
     wordless = jaccard_components(docs).where("n_shingles = 0").count()
     assert kept.count() == components.select("component_id").distinct().count() + wordless
     assert without_near_copies(no_documents(spark)).collect() == []
+
+
+def test_few_texts_are_in_memory_at_once(spark):
+    def texts(batches):
+        for batch in batches:
+            if batch.num_rows > BATCH_ROWS:
+                raise ValueError(f"{batch.num_rows} texts in one batch")
+            ids = batch.column(0).to_pylist()
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([f"text {i // 2} has words of its own" for i in ids])], ["doc_id", "text"])
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 2 * BATCH_ROWS, numPartitions=1).mapInArrow(texts, "doc_id long, text string")
+    found = jaccard_components(docs)
+    assert spark.conf.get(setting) == before
+    assert found.where("component_id = doc_id - doc_id % 2").count() == 2 * BATCH_ROWS

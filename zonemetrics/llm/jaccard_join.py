@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from zonemetrics.llm.words import shingle_set, shingles_of, window_hashes, word_hashes
 from zonemetrics.operators.graph import star_roots
-from zonemetrics.session import written
+from zonemetrics.session import in_small_batches, written
 
 #: Slots (as a power of two) of the table of word frequencies by which rarity is judged.
 RARITY_BITS = 22
@@ -292,6 +292,7 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("row_key"), F.col(text_col).alias("text"))
 
 
+@in_small_batches
 def _components(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Every row's ``id, n_shingles`` and ``first``, the first row of its component."""
     summaries = written(_summaries(rows, shingle_words), "summaries")

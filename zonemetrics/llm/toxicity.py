@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.llm.language_id import plain_word
+from zonemetrics.session import in_small_batches
 
 #: Labelled documents of each class, about, that examples are drawn from, and terms kept. They bound the index.
 SAMPLE_DOCUMENTS = 5_000
@@ -239,6 +240,7 @@ def _document_frequencies(docs: DataFrame, terms: dict[str, int], text_col: str)
     return documents, frequencies
 
 
+@in_small_batches
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """A model from the documents whose ids have a label (1 toxic, 0 not).
 
@@ -345,6 +347,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value)
         for batch in batches:
-            yield batch.filter(pa.array([score < threshold for score, _ in scorer(batch.column(place))], pa.bool_()))
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                yield some.filter(pa.array([score < threshold for score, _ in scorer(some.column(place))], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
